@@ -60,7 +60,7 @@ def parse_iso_date(c: Column | str) -> Column:
     ``20270704``; parsing then rejects impossible days such as ``2028-02-30``.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -17,15 +17,18 @@ from flightlens.functions import nan_to_null
 DELAY_COLUMNS = ("dep_delay", "leg_delay", "arr_delay")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
+                   newest: bool = True) -> DataFrame:
+    """One row per key: the row with the greatest ``order_col``, or the
+    smallest with ``newest=False``.
 
     Rows tied on key and order column must be copies of each other, so the
     survivor among them does not matter.  The plan is one shuffle on the key;
     Catalyst prunes columns not used downstream before that shuffle, so a
     query that needs three columns moves three columns.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = F.col(order_col).desc() if newest else F.col(order_col).asc()
+    w = Window.partitionBy(*keys).orderBy(order)
     return (df.withColumn("_copy", F.row_number().over(w))
               .where(F.col("_copy") == 1)
               .drop("_copy"))

@@ -21,7 +21,8 @@ flights AS (
   QUALIFY row_number() OVER (PARTITION BY leg_id ORDER BY loaded_at DESC) = 1
 )"""
 
-MOVEMENTS_CTE = FLIGHTS_CTE + """,
+# Movements per airport over a ``flights`` CTE.
+MOVEMENTS_BODY = """
 ends AS (
   SELECT origin AS airport, 1 AS departure, 0 AS arrival FROM flights WHERE origin IS NOT NULL
   UNION ALL
@@ -33,6 +34,8 @@ movements AS (
   FROM ends GROUP BY airport
 )"""
 
+MOVEMENTS_CTE = FLIGHTS_CTE + "," + MOVEMENTS_BODY
+
 
 def _flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return flights(read_flight_legs(spark, base_dir))
@@ -83,7 +86,7 @@ def traffic_rank_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.traffic_rank_split(_flights(spark, base_dir))
 
 
-def _concentration_ctes(source: str) -> str:
+def concentration_ctes(source: str) -> str:
     """CTEs ``ranked`` and ``concentration`` over a ``(airport, movements)`` source."""
     return f"""
 ranked AS (
@@ -104,7 +107,7 @@ concentration AS (
   FROM summary)"""
 
 
-TRAFFIC_CONCENTRATION_SQL = (f"WITH {MOVEMENTS_CTE}," + _concentration_ctes("movements")
+TRAFFIC_CONCENTRATION_SQL = (f"WITH {MOVEMENTS_CTE}," + concentration_ctes("movements")
                              + "\nSELECT * FROM concentration")
 
 
@@ -115,7 +118,7 @@ def traffic_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TRAFFIC_CONCENTRATION_COLLAPSED_SQL = (
     f"WITH {MOVEMENTS_CTE},\nkept AS (SELECT max(airport) AS airport, movements "
-    "FROM movements GROUP BY movements)," + _concentration_ctes("kept")
+    "FROM movements GROUP BY movements)," + concentration_ctes("kept")
     + "\nSELECT * FROM concentration")
 
 
@@ -124,7 +127,7 @@ def traffic_concentration_collapsed(spark: SparkSession, base_dir: str) -> DataF
     return traffic.traffic_concentration(_flights(spark, base_dir), ties="collapse")
 
 
-CONCENTRATION_REPORT_SQL = (f"WITH {MOVEMENTS_CTE}," + _concentration_ctes("movements") + """
+CONCENTRATION_REPORT_SQL = (f"WITH {MOVEMENTS_CTE}," + concentration_ctes("movements") + """
 SELECT r.label, r.value FROM concentration c,
 LATERAL (VALUES ('airports', CAST(c.airports AS DOUBLE)),
                 ('total_movements', CAST(c.total_movements AS DOUBLE)),
