@@ -11,9 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space and control characters trimmed from both ends of a field:
-# the C0 controls, the space and DEL.
-_EDGE_CHARS = r"[\x00-\x20\x7F]"
-_EDGE_PATTERN = rf"^{_EDGE_CHARS}+|{_EDGE_CHARS}+$"
+# the C0 controls (code points 0 to 31), the space and DEL.
+EDGE_CHARS = "".join(chr(c) for c in range(0x21)) + "\x7f"
 
 # A plain decimal number: optional sign, digits, optional fraction.
 # NaN, NA, Infinity and exponents are not plain numbers.
@@ -29,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_controls(c: Column | str) -> Column:
     """Trim white space and control characters at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_PATTERN, "")
+    return F.btrim(_col(c), F.lit(EDGE_CHARS))
 
 
 def clean_field(c: Column | str) -> Column:
@@ -57,10 +56,11 @@ def parse_iso_date(c: Column | str) -> Column:
     """A valid calendar date written yyyy-MM-dd, else NULL.
 
     The pattern check rejects other spellings such as ``07/04/2027`` or
-    ``20270704``; parsing then rejects impossible days such as ``2028-02-30``.
+    ``20270704``; the cast of the remaining ``yyyy-MM-dd`` text then
+    rejects impossible days such as ``2028-02-30``.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def nan_to_null(c: Column | str) -> Column:

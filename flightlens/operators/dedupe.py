@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions import nan_to_null
+from flightlens.operators.layout import spread
 
 DELAY_COLUMNS = ("dep_delay", "leg_delay", "arr_delay")
 
@@ -29,7 +30,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     """
     order = F.col(order_col).desc() if newest else F.col(order_col).asc()
     w = Window.partitionBy(*keys).orderBy(order)
-    return (df.withColumn("_copy", F.row_number().over(w))
+    return (spread(df, keys).withColumn("_copy", F.row_number().over(w))
               .where(F.col("_copy") == 1)
               .drop("_copy"))
 

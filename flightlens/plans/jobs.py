@@ -23,6 +23,7 @@ from flightlens import schemas
 from flightlens.functions import is_header
 from flightlens.operators import itineraries, punctuality, quality, traffic
 from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, parsed_columns
+from flightlens.operators.layout import spread
 from flightlens.plans.lines import INGEST_CTE
 from flightlens.plans.traffic import MOVEMENTS_BODY, concentration_ctes
 from flightlens.session import new_output_path
@@ -61,7 +62,8 @@ def ingest_lines(lines: DataFrame, out_dir: str,
     by_key = Window.partitionBy("src_file", "line_no")
     newest_first = by_key.orderBy(F.col("landed_at").desc())
     parsed = parsed_columns(F.col("line"))
-    latest = (lines.withColumn("_copy", F.row_number().over(newest_first))
+    latest = (spread(lines, ["src_file", "line_no"])
+              .withColumn("_copy", F.row_number().over(newest_first))
               .withColumn("_copies", F.count(F.lit(1)).over(by_key))
               .where(F.col("_copy") == 1)
               .select("src_file", "line_no", "landed_at", "line", "_copies",
