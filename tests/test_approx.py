@@ -50,3 +50,21 @@ def test_sample_is_reproducible_and_near_fraction(spark):
     for r in a.groupBy("carrier").count().collect():
         n = 200000 / 3
         assert abs(r["count"] - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def test_distinct_estimate_exact_for_small_groups(spark):
+    # Many small made-up groups: a single hash collision would be over 5% here.
+    df = spark.range(20000).select((F.col("id") % 500).alias("origin"),
+                                   ((F.col("id") * 7919) % 23).cast("string").alias("dest"))
+    truth = {r.origin: r.n for r in df.groupBy("origin")
+             .agg(F.countDistinct("dest").alias("n")).collect()}
+    got = {r.origin: r.estimate for r in approx.approx_distinct_per_key(df, "origin", "dest")
+           .collect()}
+    assert got == {k: float(v) for k, v in truth.items()}
+
+
+def test_distinct_estimate_is_zero_without_values(spark):
+    df = spark.createDataFrame([("AAA", None), ("BBB", "X")], "origin string, dest string")
+    got = {r.origin: r.estimate for r in approx.approx_distinct_per_key(df, "origin", "dest")
+           .collect()}
+    assert got == {"AAA": 0.0, "BBB": 1.0}
