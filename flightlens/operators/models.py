@@ -22,10 +22,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import dep_hour
+from flightlens.session import shared_root
 
 CATEGORICAL = ["carrier", "origin", "dest"]
 UNKNOWN = "?"
@@ -84,36 +85,57 @@ def ontime_departure_classifier(flights: DataFrame, split_date: str = "2028-05-0
     return scored.select("leg_id", vector_to_array("probability")[1].alias("p_ontime"))
 
 
-# Cells of the conditional-median model, finest first.
-MEDIAN_LEVELS = (("carrier_code", "hour"), ("hour",))
+# Factors of the additive median model of arrival delay.
+DELAY_FACTORS = ("hour", "carrier_code", "origin_code")
 
 
 def arrival_delay_regressor(flights: DataFrame, split_date: str = "2028-05-01",
-                            min_rows: int = 100, accuracy: int = 2000) -> DataFrame:
-    """Conditional-median model of signed arrival delay.
-
-    The median minimises absolute error, so each held-out flight is given
-    the training median of the finest cell it belongs to that holds at least
-    ``min_rows`` training flights: (carrier, origin, hour), then (carrier,
-    hour), then hour, then all flights.  Medians come from mergeable
-    quantile summaries, so a hot cell costs one summary per task.  Returns
-    ``leg_id, predicted_delay`` for flights on or after ``split_date``.
+                            factors: tuple[str, ...] = DELAY_FACTORS, rounds: int = 3,
+                            shrink: float = 20.0, accuracy: int = 2000) -> DataFrame:
+    """Robust additive model of signed arrival delay, fitted by median polish.
+
+    prediction = overall median + effect(hour) + effect(carrier) +
+    effect(origin).  Each round refits one factor's effects as the median
+    residual of its groups given the others (backfitting with medians, which
+    targets absolute error), shrunk by ``n / (n + shrink)`` so a group with
+    few flights stays near zero.  Medians come from mergeable quantile
+    summaries; effect tables hold one row per group and are checkpointed so
+    the rounds do not nest their plans.  Unknown groups get effect zero.
+    Returns ``leg_id, predicted_delay`` for flights on or after ``split_date``.
     """
     labelled = schedule_features(flights.where(F.col("leg_delay").isNotNull()))
     train, test = split_by_date(labelled, split_date)
-    scored = test.select("leg_id", "carrier_code", "origin_code", "hour")
-    levels = []
-    for i, cells in enumerate(MEDIAN_LEVELS):
-        medians = (train.groupBy(*cells)
-                   .agg(F.count(F.lit(1)).alias("_n"),
-                        F.percentile_approx("leg_delay", 0.5, accuracy).alias(f"_m{i}"))
-                   .where(F.col("_n") >= min_rows)
-                   .drop("_n"))
-        scored = scored.join(medians, list(cells), "left")
-        levels.append(F.col(f"_m{i}"))
+    train = train.select("leg_delay", *factors)
     overall = train.agg(F.percentile_approx("leg_delay", 0.5, accuracy)).first()[0]
-    levels.append(F.lit(overall))
-    return scored.select("leg_id", F.coalesce(*levels).cast("double").alias("predicted_delay"))
+    if overall is None:
+        return test.select("leg_id", F.lit(None).cast("double").alias("predicted_delay"))
+    effects: dict[str, DataFrame] = {}
+
+    def with_effects(df: DataFrame, skip: str | None = None) -> tuple[DataFrame, Column]:
+        total = F.lit(float(overall))
+        for name, table in effects.items():
+            if name != skip:
+                df = df.join(table, name, "left")
+                total = total + F.coalesce(F.col(f"_effect_{name}"), F.lit(0.0))
+        return df, total
+
+    for _ in range(rounds):
+        for name in factors:
+            rows, base = with_effects(train, skip=name)
+            fitted = (rows.withColumn("_residual", F.col("leg_delay") - base)
+                      .groupBy(name)
+                      .agg(F.percentile_approx("_residual", 0.5, accuracy).alias("_median"),
+                           F.count(F.lit(1)).alias("_n"))
+                      .select(name, (F.col("_median") * F.col("_n")
+                                     / (F.col("_n") + F.lit(shrink))).alias(f"_effect_{name}")))
+            effects[name] = _checkpointed(fitted)
+    scored, prediction = with_effects(test.select("leg_id", *factors))
+    return scored.select("leg_id", prediction.cast("double").alias("predicted_delay"))
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def airport_delay_profile(flights: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "flightlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with UTC time, adaptive execution and no web UI.
 
     On a cluster leave ``master`` and ``shuffle_partitions`` unset so the
@@ -33,6 +34,10 @@ def build_session(app_name: str = "flightlens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # In local mode the driver JVM runs every task; this only takes effect
+        # when the session starts the JVM.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
