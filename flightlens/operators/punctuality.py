@@ -97,16 +97,20 @@ def mean_arrival_delay(flights: DataFrame) -> DataFrame:
                  F.avg("arr_delay").alias("mean_arr_delay")))
 
 
-def route_carrier_delays(flights: DataFrame, n: int = 10, keep: str = "highest") -> DataFrame:
+def route_carrier_delays(flights: DataFrame, n: int = 10, keep: str = "highest",
+                         ties: str = "keep") -> DataFrame:
     """Per directed route, carriers ranked by mean arrival delay, ``n`` kept.
 
     ``keep="highest"`` ranks the worst mean first, so routes with more than
     ``n`` carriers drop their most punctual ones; ``"lowest"`` ranks the most
-    punctual first.
+    punctual first.  ``ties="collapse"`` keeps one carrier (the greatest
+    code) per distinct mean on a route.
     """
     if keep not in ("highest", "lowest"):
         raise ValueError("keep must be 'highest' or 'lowest'")
     means = mean_arrival_delay(flights)
+    if _ties(ties):
+        means = collapse_ties(means, ["origin", "dest"], "mean_arr_delay", "carrier")
     ranked = top_n_per_group(means, ["origin", "dest"], "mean_arr_delay", n, ["carrier"],
                              descending=(keep == "highest"))
     return ranked.select("origin", "dest", "carrier", "mean_arr_delay", F.col("rank").cast("int"))

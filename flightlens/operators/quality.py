@@ -40,6 +40,16 @@ def reject_conditions(cutoff_hour: int = 12) -> dict[str, Column]:
     }
 
 
+def valid_rows(flights: DataFrame, query: str) -> DataFrame:
+    """The flights ``query`` can use: those with every field it needs."""
+    return flights.where(~reject_conditions()[query])
+
+
+def rejected_flights(flights: DataFrame, query: str) -> DataFrame:
+    """The flights ``query`` must skip, with all their columns."""
+    return flights.where(reject_conditions()[query])
+
+
 def rejected_rows(flights: DataFrame) -> DataFrame:
     """One row per (query, leg_id) where the flight fails that query's needs.
 

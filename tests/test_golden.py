@@ -142,3 +142,35 @@ def test_fewer_than_five_airports_have_empty_top(golden):
     four = golden.where(F.col("origin").isin("ORD", "ATL") & F.col("dest").isin("LAX", "DFW"))
     row = traffic.traffic_concentration(four).first()
     assert row.airports == 4 and row.top_movements == 0 and row.top_share == 0.0
+
+
+def test_route_carrier_delays_collapse_keeps_greatest_code(spark):
+    rows = [("ORD", "LAX", c, float(d)) for c, d in
+            [("AA", 5), ("BB", 5), ("CC", 7), ("DD", 1)]]
+    legs = spark.createDataFrame(rows, "origin string, dest string, carrier string, "
+                                       "arr_delay double")
+    got = [(r.carrier, r.rank) for r in
+           punctuality.route_carrier_delays(legs, ties="collapse").orderBy("rank").collect()]
+    assert got == [("CC", 1), ("BB", 2), ("DD", 3)]
+
+
+def test_route_carrier_delays_keep_direction_on_eleven_carriers(spark):
+    rows = [("ORD", "LAX", f"C{i:02d}", float(i)) for i in range(11)]
+    legs = spark.createDataFrame(rows, "origin string, dest string, carrier string, "
+                                       "arr_delay double")
+    worst = {r.carrier for r in punctuality.route_carrier_delays(legs).collect()}
+    best = {r.carrier for r in punctuality.route_carrier_delays(legs, keep="lowest").collect()}
+    assert "C00" not in worst and "C10" not in best and len(worst) == len(best) == 10
+
+
+def test_best_itineraries_collapse(golden):
+    rows = itineraries.best_itineraries(golden, n=3, ties="collapse").where(
+        F.col("trip_key") == "CMI/ORD/LAX/2008-03-01").orderBy("rank").collect()
+    assert [(r.leg2_delay, r.leg2_time, r.leg1_time) for r in rows] == [
+        (-8.0, "1800", "1159"), (12.0, "1300", "1159"), (40.0, "2400", "1159")]
+
+
+def test_valid_and_rejected_rows_split_the_input(golden):
+    for query in quality.reject_conditions():
+        assert quality.valid_rows(golden, query).count() + \
+            quality.rejected_flights(golden, query).count() == golden.count()
