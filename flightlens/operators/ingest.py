@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from flightlens.functions import field, is_header, parse_decimal, parse_iso_date
 from flightlens.operators.dedupe import latest_per_key
-from flightlens.operators.layout import spread
 
 HEADER_PREFIX = "flight_date,"
 
@@ -73,7 +72,6 @@ def parse_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREF
 
     Output: ``src_file, line_no, landed_at`` and the parsed columns.
     """
-    lines = spread(lines)
     if header_prefix:
         lines = lines.where(~is_header("line", header_prefix))
     return _with_parsed(lines, positions).select("src_file", "line_no", "landed_at",

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread input that yields fewer tasks than the session has cores.
+    """Spread a scan that yields fewer tasks than the session has cores.
 
     A table stored as one large row group scans as a single task, which
     would parse or sort everything on one core.  Such input is
     redistributed once - by ``keys`` when the next step groups by them, so
     that this shuffle is the one the grouping needs anyway, else
-    round-robin.  Input with enough splits, as any large table has, is
-    returned unchanged and costs nothing.
+    round-robin.  A scan with enough splits, as any large table has, is
+    returned unchanged and costs nothing.  Meant for bare scans: counting
+    the partitions of a plan with shuffles would run those shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import schemas
+from flightlens.operators.layout import spread
+
+
+# The key that identifies a record of each raw table: every analysis first
+# keeps one copy per key, so a scan that must be spread is spread by it.
+RECORD_KEYS = {
+    "flight_legs": ["leg_id"],
+    "flight_lines": ["src_file", "line_no"],
+}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -21,7 +30,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     schema = schemas.TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    return spread(reader.parquet(table_path(base_dir, name)), RECORD_KEYS.get(name, ()))
 
 
 def read_flight_legs(spark: SparkSession, base_dir: str) -> DataFrame:
