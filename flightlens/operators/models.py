@@ -1,11 +1,11 @@
 """Learned models over flights, trained and scored with Spark ML.
 
 Features use only schedule fields known before departure: carrier, origin,
-destination, flight number, scheduled hour, weekday and the season of the
-flight date.  No delay ever enters a feature.  The season is encoded on the
-circle (sine and cosine of the day of year and of twice it, as punctuality
-cycles twice a year) so months absent from training still get sensible
-values between their neighbours.
+destination, flight number, scheduled hour, and the weekday and month of the
+flight date.  No delay ever enters a feature.  The month is encoded on the
+circle (sine and cosine of its angle and of twice it, as punctuality cycles
+twice a year) so months absent from training still get sensible values
+between their neighbours.
 """
 
 from __future__ import annotations
@@ -39,15 +39,15 @@ def schedule_features(flights: DataFrame) -> DataFrame:
     an unknown flight number band 99, categories of their own, so every row
     can be scored.
     """
-    day = F.dayofyear("flight_date") / F.lit(366.0) * F.lit(2 * math.pi)
+    month = (F.month("flight_date") - 1) / F.lit(12.0) * F.lit(2 * math.pi)
     return flights.withColumns({
         **{f"{c}_code": F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in CATEGORICAL},
         "hour": F.coalesce(dep_hour("dep_time"), F.lit(25)).cast("double"),
         "weekday": F.dayofweek("flight_date").cast("double"),
-        "season_sin": F.sin(day),
-        "season_cos": F.cos(day),
-        "season_sin2": F.sin(day * 2),
-        "season_cos2": F.cos(day * 2),
+        "season_sin": F.sin(month),
+        "season_cos": F.cos(month),
+        "season_sin2": F.sin(month * 2),
+        "season_cos2": F.cos(month * 2),
         "flight_band": F.coalesce(F.floor(F.col("flight_num") / 500), F.lit(99)).cast("double"),
     })
 
