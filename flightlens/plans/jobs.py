@@ -58,13 +58,11 @@ def ingest_lines(lines: DataFrame, out_dir: str,
     outputs are written; a lost executor's share is recomputed from lineage.
     """
     spark = lines.sparkSession
-    by_key = Window.partitionBy("src_file", "line_no")
-    newest_first = by_key.orderBy(F.col("landed_at").desc())
+    newest_first = Window.partitionBy("src_file", "line_no").orderBy(F.col("landed_at").desc())
     parsed = parsed_columns(F.col("line"))
     latest = (lines.withColumn("_copy", F.row_number().over(newest_first))
-              .withColumn("_copies", F.count(F.lit(1)).over(by_key))
               .where(F.col("_copy") == 1)
-              .select("src_file", "line_no", "landed_at", "line", "_copies",
+              .select("src_file", "line_no", "landed_at", "line",
                       is_header("line", header_prefix).alias("_header"),
                       *[c.alias(n) for n, c in parsed.items()])
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -77,9 +75,11 @@ def ingest_lines(lines: DataFrame, out_dir: str,
         rows.where(F.col("malformed")) \
             .select("src_file", "line_no", "landed_at", "line") \
             .write.mode("errorifexists").parquet(quarantine_path)
+        # A row count of the raw input needs no data pages when it is Parquet.
+        read = lines.count()
         counts = latest.agg(
-            F.sum("_copies").cast("long").alias("lines_read"),
-            (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeats_dropped"),
+            F.lit(read).cast("long").alias("lines_read"),
+            (F.lit(read) - F.count(F.lit(1))).cast("long").alias("repeats_dropped"),
             F.count_if("_header").alias("headers_dropped"),
             F.count_if(~F.col("_header") & F.col("malformed")).alias("malformed"))
         result = _write_counts(spark, counts, f"{out_dir}/counts")
