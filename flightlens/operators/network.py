@@ -17,11 +17,7 @@ from flightlens.session import shared_root
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    The input is cached first so that writing the checkpoint does not
-    compute it a second time.
-    """
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -61,22 +57,37 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     edges = _checkpointed(
         weights.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    scores = _checkpointed(nodes.select("airport", F.lit(1.0 / n).alias("score")))
+    # Start from each airport's share of inbound route weight (mixed with the
+    # uniform share): much closer to the fixed point than uniform, so fewer
+    # rounds; the fixed point itself does not depend on the start.
+    inbound = weights.groupBy(F.col("dst").alias("airport")).agg(F.sum("weight").alias("_w"))
+    total = weights.agg(F.sum("weight")).first()[0] or 0
+    start = (F.lit(1.0 - damping) / n + F.lit(damping) * F.coalesce("_w", F.lit(0)) / total
+             if total else F.lit(1.0 / n))
+    scores = _checkpointed(nodes.join(inbound, "airport", "left")
+                           .select("airport", start.cast("double").alias("score")))
+    previous = None
     for _ in range(max_rounds):
         flow = (scores.join(edges, scores.airport == edges.src)
                 .groupBy(F.col("dst").alias("airport"))
                 .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        passed = flow.agg(F.sum("_in")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * max(0.0, 1.0 - passed) / n
-        updated = _checkpointed(
+        # One job yields both the mass passed along routes (for the dangling
+        # share) and the L1 change of the scores since the previous round.
+        probe = flow.agg(F.lit("passed").alias("k"), F.sum("_in").alias("v"))
+        if previous is not None:
+            probe = probe.unionByName(
+                scores.join(previous.withColumnRenamed("score", "_old"), "airport")
+                .agg(F.lit("change").alias("k"),
+                     F.sum(F.abs(F.col("score") - F.col("_old"))).alias("v")))
+        values = {r.k: (r.v or 0.0) for r in probe.collect()}
+        if previous is not None and values["change"] < tolerance:
+            break
+        base = (1.0 - damping) / n + damping * max(0.0, 1.0 - values["passed"]) / n
+        previous = scores
+        scores = _checkpointed(
             nodes.join(flow, "airport", "left")
             .select("airport", (F.lit(base) + F.lit(damping)
                                 * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        change = (updated.join(scores.withColumnRenamed("score", "_old"), "airport")
-                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0)
-        scores = updated
-        if change < tolerance:
-            break
     ranked = global_rank(scores, "score", ["airport"])
     return ranked.select("airport", "score", F.col("rank").cast("int"))
 
