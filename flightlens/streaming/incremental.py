@@ -93,11 +93,18 @@ class KeyedLog:
         return df
 
     def current(self, spark: SparkSession, before: int | None = None,
-                buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """Latest row per key; ties on the order column go to the later batch."""
+                buckets: Sequence[int] | None = None,
+                only: DataFrame | None = None) -> DataFrame | None:
+        """Latest row per key; ties on the order column go to the later batch.
+
+        ``only`` (a frame holding the key columns) narrows the lookup to those
+        keys before the per-key window runs.
+        """
         df = self.rows(spark, before, buckets)
         if df is None:
             return None
+        if only is not None:
+            df = df.join(only.select(*self.keys), self.keys, "left_semi")
         ordered = df.withColumn("_order", F.struct(self.order_col, "batch_id"))
         return latest_per_key(ordered, self.keys, "_order").drop("_order")
 

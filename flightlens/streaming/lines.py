@@ -205,13 +205,12 @@ class LineStreamJob:
                   .where(~is_header("line", self.header_prefix))
                   .select("src_file", "line_no", "landed_at", "line",
                           *[c.alias(n) for n, c in parsed.items()]))
-        prior = self.typed.current(spark, before=batch_id, buckets=buckets)
+        prior = self.typed.current(spark, before=batch_id, buckets=buckets,
+                                   only=newest.select("src_file", "line_no"))
         if prior is None:
             kept = newest
             replaced = None
         else:
-            prior = prior.join(newest.select("src_file", "line_no"),
-                               ["src_file", "line_no"], "left_semi")
             kept = (newest.join(prior.select("src_file", "line_no",
                                              F.col("landed_at").alias("_prior_at")),
                                 ["src_file", "line_no"], "left")
