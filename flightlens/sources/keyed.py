@@ -50,6 +50,11 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Write a keyed table into a new folder, failing on a repeated key."""
+    return write_snapshot(require_unique_keys(df, keys, "the table"), path)
+
+
 def upsert_snapshot(existing: DataFrame, updates: DataFrame, keys: Sequence[str],
                     path: str, written_at: str | None = "written_at") -> DataFrame:
     """Merge ``updates`` into ``existing`` by key and write a new snapshot."""

@@ -174,3 +174,20 @@ def test_valid_and_rejected_rows_split_the_input(golden):
     for query in quality.reject_conditions():
         assert quality.valid_rows(golden, query).count() + \
             quality.rejected_flights(golden, query).count() == golden.count()
+
+
+def test_stopover_connects_across_clock_change(spark):
+    # Calendar-day arithmetic: a two-day stopover over the spring clock change
+    # still connects when the session runs in a zone that observes it.
+    rows = [(1, date(2008, 3, 8), "AA", "CMI", "ORD", "0700", 0.0, 0.0, 0.0),
+            (2, date(2008, 3, 10), "AA", "ORD", "LAX", "1300", 0.0, 5.0, 5.0)]
+    legs = spark.createDataFrame(rows, "leg_id long, flight_date date, carrier string, "
+                                       "origin string, dest string, dep_time string, "
+                                       "dep_delay double, leg_delay double, arr_delay double")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        keys = [r.trip_key for r in itineraries.best_itineraries(legs).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert keys == ["CMI/ORD/LAX/2008-03-08"]

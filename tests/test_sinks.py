@@ -64,3 +64,12 @@ def test_key_value_write_refuses_existing_folder(spark):
     path = write_key_values(df, new_output_path(spark, "kv"), "k", "v")
     with pytest.raises(Exception):
         write_key_values(df, path, "k", "v")
+
+
+def test_write_keyed_refuses_repeated_keys(spark):
+    from flightlens.sources.keyed import write_keyed
+    ok = _board(spark, [("ORD", "AA", 5, 1, OLD), ("ORD", "UA", 3, 2, OLD)])
+    written = write_keyed(ok, new_output_path(spark, "keyed"), ["origin", "carrier"])
+    assert written.count() == 2
+    with pytest.raises(Exception, match="repeated key"):
+        write_keyed(ok.unionByName(ok), new_output_path(spark, "keyed"), ["origin", "carrier"])
