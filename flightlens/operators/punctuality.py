@@ -125,6 +125,16 @@ def carrier_ontime_rate(flights: DataFrame) -> DataFrame:
             .withColumn("ontime_rate", F.col("ontime_flights") / F.col("rated_flights")))
 
 
+def route_ontime_rate(flights: DataFrame) -> DataFrame:
+    """Per directed route: flights with both delays known, fully on-time
+    flights among them and the on-time rate."""
+    rated = flights.where(_known("origin", "dest", "dep_delay", "arr_delay"))
+    return (rated.groupBy("origin", "dest")
+            .agg(F.count(F.lit(1)).alias("rated_flights"),
+                 F.count_if(fully_on_time()).alias("ontime_flights"))
+            .withColumn("ontime_rate", F.col("ontime_flights") / F.col("rated_flights")))
+
+
 def monthly_carrier_ontime(flights: DataFrame) -> DataFrame:
     """Rated flights, on-time flights and rate per carrier and calendar month."""
     rated = flights.where(_known("carrier", "flight_date", "dep_delay", "arr_delay"))

@@ -179,6 +179,21 @@ def carrier_ontime_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return punctuality.carrier_ontime_rate(_flights(spark, base_dir))
 
 
+ROUTE_ONTIME_RATE_SQL = f"""WITH {FLIGHTS_CTE}
+SELECT origin, dest, count(*) AS rated_flights,
+       count(*) FILTER (WHERE dep_delay = 0 AND arr_delay = 0) AS ontime_flights,
+       CAST(count(*) FILTER (WHERE dep_delay = 0 AND arr_delay = 0) AS DOUBLE) / count(*)
+         AS ontime_rate
+FROM flights
+WHERE origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY origin, dest"""
+
+
+def route_ontime_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per directed route, the share of rated flights that were fully on time."""
+    return punctuality.route_ontime_rate(_flights(spark, base_dir))
+
+
 MONTHLY_CARRIER_ONTIME_SQL = f"""WITH {FLIGHTS_CTE}
 SELECT carrier, CAST(date_trunc('month', flight_date) AS DATE) AS month,
        count(*) AS rated_flights,
