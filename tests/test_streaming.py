@@ -59,3 +59,31 @@ def test_replayed_batch_is_idempotent(spark):
     job.process_batch(batch, 0)
     got = {r.airport: r.movements for r in job.airport_traffic(spark).collect()}
     assert got == {"CMI": 1, "ORD": 2, "LAX": 1}
+
+
+def _day_line(day, origin, dest):
+    return f"2027-07-{day:02d},1,AA,10,{origin},C,{dest},T,0930,0,0,1030,0,0,0,0"
+
+
+def test_watermarked_daily_traffic_drops_lines_for_closed_days(spark):
+    from flightlens.streaming import start_daily_traffic
+    work = new_output_path(spark, "watermark-test")
+    landing, output, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"
+    # Made-up deliveries: days 1-5, then days 9-10 plus a late line for day 1.
+    waves = [
+        [_day_line(d, "CMI", "ORD") for d in range(1, 6)],
+        [_day_line(9, "ORD", "LAX"), _day_line(10, "ORD", "LAX"), _day_line(1, "ATL", "DFW")],
+    ]
+    for i, texts in enumerate(waves):
+        make_lines(spark, texts, src_file=f"d{i}.csv",
+                   landed_at=datetime(2027, 7, 11 + i)).coalesce(1) \
+            .write.parquet(f"{landing}/delivery={i:03d}")
+        start_daily_traffic(line_stream(spark, landing, 1), output, checkpoint,
+                            allowance="3 days").awaitTermination()
+    rows = {(r.airport, r.flight_date.day): r.movements
+            for r in spark.read.parquet(output).collect()}
+    # Days 1-5 closed once the watermark passed them (latest day 10 minus 3);
+    # the late day-1 line from ATL arrived after day 1 closed and is dropped.
+    assert rows[("CMI", 1)] == 1 and rows[("ORD", 5)] == 1
+    assert ("ATL", 1) not in rows and ("DFW", 1) not in rows
+    assert ("LAX", 10) not in rows
