@@ -39,3 +39,14 @@ def test_top_n_per_group_plans_group_limit(spark, small_dir):
 def test_best_trips_join_reduced_sides(spark, small_dir):
     plan = _plan(itineraries.best_itineraries(spark, small_dir))
     assert "min(cast(leg1_time" in plan and "WindowGroupLimit" in plan
+
+
+def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
+    # On input with many splits each task keeps one copy per key before the
+    # exchange, so a key copied many times never lands whole in one task.
+    from flightlens.operators.dedupe import flights
+    legs = spark.read.parquet(f"{small_dir}/flight_legs.parquet").repartition(8)
+    plan = _plan(flights(legs).groupBy("origin").count())
+    partial = plan.index("WindowGroupLimit [leg_id")
+    assert "Partial" in plan[partial:plan.index("\n", partial)] or \
+        plan.count("WindowGroupLimit [leg_id") == 2
