@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightlens.llm import bpe
 from flightlens.llm.contamination import contamination
+from flightlens.llm.repeated_lines import drop_repeated_lines
+from flightlens.llm.repeated_passages import drop_repeated_passages
 from flightlens.llm.similar_documents import similar_documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -44,3 +46,14 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-identical documents."""
     return similar_documents(table(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without runs of three lines that stand earlier in the corpus."""
+    return drop_repeated_lines(table(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words each document shares with earlier ones, and a digest of the others."""
+    found = drop_repeated_passages(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -129,7 +129,7 @@ def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * inverses[:len(words) - length + 1])
 
 
-def byte_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def byte_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of ``column``, or one longer row."""
     sizes = np.diff(np.asarray(batch[column].offsets if pa.types.is_list(batch[column].type)
                                else text_offsets(batch[column])), prepend=0)[1:]
