@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightlens.llm import bpe
 from flightlens.llm.contamination import contamination
+from flightlens.llm.quality_votes import labelled_texts, quality_scores
 from flightlens.llm.repeated_lines import drop_repeated_lines
 from flightlens.llm.repeated_passages import drop_repeated_passages
 from flightlens.llm.similar_documents import similar_documents
+from flightlens.llm.token_counts import read_pieces, token_counts
+from flightlens.llm.vector_search import nearest_vectors
+from flightlens.llm.word_scores import corpus_scores
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +62,31 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """How many words each document shares with earlier ones, and a digest of the others."""
     found = drop_repeated_passages(table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of each document under the scores of a public piece vocabulary."""
+    texts, scores = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return token_counts(table(spark, base_dir, "documents").select("doc_id", "text"), texts, scores).select("doc_id", "n_tokens")
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(table(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_word_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of each document under a language model; every fifth document is held out."""
+    texts, scores = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    found = corpus_scores(table(spark, base_dir, "documents"), "crc32(cast(doc_id as string)) % 5 <> 1", texts, scores, "lang")
+    return found.withColumn("held_out", F.expr("crc32(cast(doc_id as string)) % 5 = 1")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document, learned from labels of four fifths of them."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text")
+    labelled = labelled_texts(documents, table(spark, base_dir, "labels"), "crc32(cast(doc_id as string)) % 5 <> 0")
+    return quality_scores(documents, labelled).select(
+        "doc_id", F.expr("crc32(cast(doc_id as string)) % 5 = 0").alias("held_out"), "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
