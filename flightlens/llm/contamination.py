@@ -44,6 +44,20 @@ def item_windows(items: DataFrame, size: int) -> DataFrame:
         F.lower("least.word").alias("word"), F.col("least.place").alias("place"))
 
 
+def rarely_absent(words: DataFrame, found: Column, slots: int = 1 << 20) -> Column:
+    """Whether ``found`` may be among ``words``: false only if it is not.
+
+    The test is a bitmap of a fixed size, so it goes along with the plan however
+    many words there are; with more of them it lets more others through.
+    """
+    slot = F.pmod(F.xxhash64("word"), F.lit(slots))
+    parts = {r["part"]: r["bits"] for r in words.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("part"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).collect()}
+    bitmap = F.split(F.lit(",".join(str(parts.get(i, 0)) for i in range(slots // 64))), ",").cast("array<bigint>")
+    slot = F.pmod(F.xxhash64(found), F.lit(slots))
+    return F.getbit(F.get(bitmap, F.shiftright(slot, 6).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+
 def benchmark_hits(documents: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
     """Where windows of ``items`` (item_id, text) occur in ``documents`` (doc_id, text).
 
@@ -51,16 +65,19 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, size: int = 13) -> Da
     An item of fewer than ``size`` words is one window; an item without words has none.
     """
     windows = staged(item_windows(items, size), "windows")
-    # The windows grow with the benchmark, so Spark broadcasts them only if their files are small.
     passages = windows.select("passage", "length", "word", "place").distinct()
-    passages = staged(passages, "passages")
     words = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
-    found = (words.select("doc_id", "words", F.posexplode("words").alias("at", "found"))
-             .join(passages, F.lower("found") == F.col("word"))
-             .where("at >= place and at - place + length <= size(words)")
-             .withColumn("start", F.col("at") - F.col("place"))
-             .where(folded(F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")) == F.col("passage"))
-             .select("doc_id", "start", "length", "passage"))
+    # Only places with a word that some window needs go on, each with the words around it.
+    places = (words.select("doc_id", "words", F.posexplode("words").alias("at", "found"))
+              .where(rarely_absent(windows, F.lower("found")))
+              .withColumn("before", F.least("at", F.lit(size - 1)))
+              .select("doc_id", "at", F.lower("found").alias("word"), "before",
+                      F.slice("words", F.col("at") - F.col("before") + 1, 2 * size - 1).alias("around")))
+    found = (places.join(passages, "word")
+             .where("before >= place and before - place + length <= size(around)")
+             .where(folded(F.array_join(F.slice("around", F.col("before") - F.col("place") + 1, F.col("length")), " "))
+                    == F.col("passage"))
+             .select("doc_id", (F.col("at") - F.col("place")).alias("start"), "length", "passage"))
     return found.join(windows.select("passage", "item_id"), "passage").select("doc_id", "start", "length", "item_id")
 
 
