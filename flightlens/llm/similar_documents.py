@@ -119,6 +119,15 @@ def similar_pairs(percent: int):
     return compare
 
 
+def needed_hubs(met: DataFrame) -> DataFrame:
+    """Drop hubs whose sets all meet at one smaller hub as well, which compares them anyway."""
+    smaller = (met.where("hub < print").groupBy(F.col("print").alias("hub")).agg(F.min("hub").alias("smaller")))
+    there = met.select(F.col("hub").alias("smaller"), "print", F.lit(True).alias("there"))
+    covered = (met.join(smaller, "hub").join(there, ["smaller", "print"], "left")
+               .groupBy("hub").agg(F.count("there").alias("known"), F.count("*").alias("all")).where("known = all"))
+    return met.join(covered.select("hub"), "hub", "left_anti")
+
+
 def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a shingle similarity of ``percent`` or more.
 
@@ -139,6 +148,7 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     dealt = texts.mapInArrow(deal_signatures(buckets), "bucket int, signatures binary, owners binary")
     met = staged(dealt.groupBy("bucket").applyInArrow(meet, "hub long, print long").distinct(), "meetings")
 
+    met = staged(needed_hubs(met), "hubs")
     blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     members = (met.join(blocks, "hub").withColumn("own", own)
