@@ -1,6 +1,6 @@
 """Approximate answers from small summaries, and reproducible sampling.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``);
+* distinct counts: HyperLogLog sketches (``hll_sketch_agg``);
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * per-key counts: a count-min sketch kept as a DataFrame of
   ``(row, bucket, count)`` cells;
@@ -17,26 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str,
-                            relative_sd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null ``value`` per non-null ``key``, as DOUBLE.
 
-    HyperLogLog++ gives a fixed-size summary per key and ~1% relative error
-    for large counts, but Spark keeps no sparse form, so at small counts a
-    single register collision is already a few percent.  Keys whose
-    estimate is below ``exact_below`` are therefore recounted exactly; they
-    hold few distinct values by definition, so the recount moves at most
-    that many rows per key and task.  Zero exactly when a key has no value.
+    One HyperLogLog sketch per key with ``2 ** lg_k`` slots: its error is under 1%
+    at 14, and it counts exactly while it holds few values.  Zero when a key has no
+    value.
     """
-    known = df.where(F.col(key).isNotNull())
-    est = known.groupBy(key).agg(F.approx_count_distinct(value, relative_sd).alias("_hll"))
-    small = est.where(F.col("_hll") < exact_below).select(key)
-    exact = (known.where(F.col(value).isNotNull())
-             .join(small, key, "left_semi")
-             .select(key, value).distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_hll").cast("double").alias("estimate")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(lg_k)))
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("estimate")))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -37,8 +37,7 @@ def route_weights(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_rounds: int = 300) -> DataFrame:
+def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Random-surfer (PageRank) score of every airport, weighted by flights.
 
     score(v) = (1 - d)/N + d * (sum_a score(a) w(a,v)/W(a) + dangling/N),
@@ -67,7 +66,7 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     scores = _checkpointed(nodes.join(inbound, "airport", "left")
                            .select("airport", start.cast("double").alias("score")))
     previous = None
-    for _ in range(max_rounds):
+    while True:
         flow = (scores.join(edges, scores.airport == edges.src)
                 .groupBy(F.col("dst").alias("airport"))
                 .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
@@ -92,7 +91,7 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     return ranked.select("airport", "score", F.col("rank").cast("int"))
 
 
-def fewest_legs(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def fewest_legs(flights: DataFrame) -> DataFrame:
     """For every ordered pair of different airports connected by routes, the
     fewest flights needed: a breadth-first search from all airports at once.
 
@@ -105,7 +104,7 @@ def fewest_legs(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
                                           F.lit(1).alias("legs")))
     frontier = reached
     legs = 1
-    while max_rounds is None or legs < max_rounds:
+    while True:
         legs += 1
         step = (frontier.join(routes, frontier.to_airport == routes.src)
                 .select("from_airport", F.col("dst").alias("to_airport"))

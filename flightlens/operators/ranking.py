@@ -98,8 +98,9 @@ def global_rank(df: DataFrame, metric: str, tiebreak: Sequence[str],
 def fraction_cut(total_col: str, top_fraction: float) -> Column:
     """``floor(total * top_fraction)`` in exact integer arithmetic.
 
-    The fraction is turned into a ratio of integers first, so 0.2 cuts 15
-    items at 3 and never at 2 through binary rounding.
+    The fraction counts as the decimal number that it is written as, so 0.2 cuts
+    15 items at 3 and never at 2 through binary rounding.
     """
-    frac = Fraction(top_fraction).limit_denominator(1_000_000)
-    return F.expr(f"(CAST(`{total_col}` AS BIGINT) * {frac.numerator}) div {frac.denominator}")
+    frac = Fraction(str(top_fraction))
+    return F.expr(f"CAST(CAST(`{total_col}` AS DECIMAL(19, 0)) * CAST({frac.numerator} AS DECIMAL(18, 0))"
+                  f" div CAST({frac.denominator} AS DECIMAL(38, 0)) AS BIGINT)")

@@ -22,7 +22,7 @@ def approx_distinct_dests_per_origin(spark: SparkSession, base_dir: str) -> Data
     standard deviation).  Repeated loads change no distinct count, so every
     row of flight_legs is used without deduplication."""
     legs = read_flight_legs(spark, base_dir)
-    est = approx.approx_distinct_per_key(legs, "origin", "dest", relative_sd=0.01)
+    est = approx.approx_distinct_per_key(legs, "origin", "dest")
     return est.select("origin", F.col("estimate").alias("est_dests"))
 
 

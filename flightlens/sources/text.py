@@ -28,12 +28,12 @@ def write_key_values(df: DataFrame, path: str, key: str | Column, value: str | C
     a range partitioning, so no task holds more than its share.
     """
     out = df
-    if order_by:
+    if single_file:
+        out = out.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    elif order_by:
         out = out.orderBy(*order_by)
-        if single_file:
-            out = out.coalesce(1)
-    elif single_file:
-        out = out.coalesce(1)
     key_value_lines(out, key, value).write.mode("errorifexists").text(path)
     return path
 

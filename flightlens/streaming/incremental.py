@@ -50,7 +50,7 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed write (its success marker)."""
     fs, p = _fs(spark, f"{path}/_SUCCESS")
     return fs.exists(p)
@@ -83,7 +83,7 @@ class KeyedLog:
         """All logged rows of completed batches (below ``before``), or None."""
         ids = [i for i in batch_ids(spark, self.path)
                if (before is None or i < before)
-               and _complete(spark, f"{self.path}/batch_id={i}")]
+               and is_complete(spark, f"{self.path}/batch_id={i}")]
         if not ids:
             return None
         df = (spark.read.schema(self.schema).option("basePath", self.path)
@@ -121,7 +121,7 @@ class DeltaAggregate:
 
     def _snapshot_ids(self, spark: SparkSession) -> list[int]:
         return [i for i in batch_ids(spark, self.path)
-                if _complete(spark, f"{self.path}/batch_id={i}")]
+                if is_complete(spark, f"{self.path}/batch_id={i}")]
 
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
         """Add signed ``deltas`` (keys + measures) and write the batch's snapshot."""

@@ -36,7 +36,7 @@ from flightlens.operators.dedupe import latest_per_key
 from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, parsed_columns
 from flightlens.operators.ranking import global_rank, top_n_per_group
 from flightlens.sources.keyed import upsert
-from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, batch_ids, bucket_of
+from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, batch_ids, bucket_of, is_complete
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,8 @@ OUTPUTS = ("typed", "deliveries", "airport_traffic", "carrier_ontime", "route_de
 TYPED_LOG = T.StructType([
     *schemas.PARSED_LINES.fields[:2],
     T.StructField("landed_at", T.TimestampType()),
+    # A header can replace a flight of an earlier delivery, so headers are logged too.
+    T.StructField("header", T.BooleanType()),
     *schemas.PARSED_LINES.fields[2:],
 ])
 
@@ -202,8 +204,8 @@ class LineStreamJob:
                buckets: list[int]) -> None:
         parsed = parsed_columns(F.col("line"))
         newest = (latest_per_key(batch, ["src_file", "line_no"], "landed_at")
-                  .where(~is_header("line", self.header_prefix))
                   .select("src_file", "line_no", "landed_at", "line",
+                          is_header("line", self.header_prefix).alias("header"),
                           *[c.alias(n) for n, c in parsed.items()]))
         prior = self.typed.current(spark, before=batch_id, buckets=buckets,
                                    only=newest.select("src_file", "line_no"))
@@ -220,12 +222,12 @@ class LineStreamJob:
             replaced = prior.join(kept.select("src_file", "line_no"),
                                   ["src_file", "line_no"], "left_semi")
         self.typed.write(kept, batch_id)
-        self.quarantine.write(kept.where("malformed"), batch_id)
+        self.quarantine.write(kept.where("malformed and not header"), batch_id)
         added = self.typed.rows(spark, before=batch_id + 1, buckets=buckets) \
             .where(F.col("batch_id") == batch_id)
-        signed = added.select(*PARSED_COLUMNS, F.lit(1).alias("sign"))
+        signed = added.where("not header").select(*PARSED_COLUMNS, F.lit(1).alias("sign"))
         if replaced is not None:
-            signed = signed.unionByName(replaced.select(*PARSED_COLUMNS, F.lit(-1).alias("sign")))
+            signed = signed.unionByName(replaced.where("not header").select(*PARSED_COLUMNS, F.lit(-1).alias("sign")))
         signed = signed.persist()
         try:
             self._apply_deltas(signed, batch_id)
@@ -282,7 +284,7 @@ class LineStreamJob:
         current = self.typed.current(spark)
         if current is None:
             return spark.createDataFrame([], schemas.PARSED_LINES)
-        return current.select(*[f.name for f in schemas.PARSED_LINES.fields])
+        return current.where("not header").select(*[f.name for f in schemas.PARSED_LINES.fields])
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         rows = self.quarantine.current(spark)
@@ -315,7 +317,8 @@ class LineStreamJob:
                         (F.col("delay_sum") / F.col("flights")).alias("mean_arr_delay")))
 
     def board(self, spark: SparkSession) -> DataFrame:
-        ids = batch_ids(spark, self.board_path)
+        ids = [i for i in batch_ids(spark, self.board_path)
+               if is_complete(spark, f"{self.board_path}/batch_id={i}")]
         if not ids:
             return self.board_seed if self.board_seed is not None else \
                 spark.createDataFrame([], schemas.ORIGIN_CARRIER_BOARD)

@@ -1,11 +1,8 @@
 import os
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
-from flightlens import schemas
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,12 +27,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-LANDED = datetime(2008, 3, 5, 6, 0, 0)
-
-
-def make_lines(spark, texts, src_file="f1.csv", landed_at=LANDED, start=1):
-    """A flight_lines table from raw texts, numbered from ``start``."""
-    rows = [(src_file, start + i, landed_at, t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, schemas.FLIGHT_LINES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.operators import itineraries, punctuality, quality, traffic
 from flightlens.operators.ingest import ingest_flight_lines
 
-from conftest import make_lines
+from line_tables import make_lines
 
 GOLDEN = [
     '2008-03-01,,AA,,CMI,,ORD,,"0700",,0,,-5,0',

@@ -6,7 +6,7 @@ from flightlens import schemas
 from flightlens.plans import jobs
 from flightlens.session import local_path, new_output_path
 
-from conftest import make_lines
+from line_tables import make_lines
 
 # Made-up deliveries: a header, a repeated line, a re-delivered line and a
 # malformed line.

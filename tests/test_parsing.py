@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from flightlens.functions import clean_field, dep_hour, parse_decimal, parse_iso_date
 from flightlens.operators.ingest import ingest_flight_lines, parse_flight_lines
 
-from conftest import make_lines
+from line_tables import make_lines
 
 
 def _one(spark, expr, value, schema="v string"):

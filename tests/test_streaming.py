@@ -9,7 +9,7 @@ from flightlens.operators.traffic import airport_traffic
 from flightlens.session import new_output_path
 from flightlens.streaming import LineStreamJob, line_stream
 
-from conftest import make_lines
+from line_tables import make_lines
 
 # Made-up deliveries: the second re-delivers line 2 of the first with a new
 # destination, and repeats one of its own lines within the delivery.
