@@ -144,7 +144,7 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     prints = staged(texts.mapInArrow(set_prints, "doc_id long, n_shingles long, print long"), "prints")
     distinct = prints.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
 
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.mapInArrow(deal_signatures(buckets), "bucket int, signatures binary, owners binary")
     met = staged(dealt.groupBy("bucket").applyInArrow(meet, "hub long, print long").distinct(), "meetings")
 
