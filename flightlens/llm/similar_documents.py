@@ -4,7 +4,9 @@ Texts are reduced to their distinct shingles, and equal sets to one of them.
 Each set then emits partition signatures (see ``shingles``): the hash domain is
 cut into more ranges than two similar sets can differ in, so such sets agree on
 the content of some range.  All sets that share a signature meet at the smallest
-of them, their hub, and every pair that meets at a hub is compared exactly.
+of them, their hub.  Most meet over one common phrase only: small bitmaps of the
+sets bound how much two of them can share, and only texts that may still have a
+partner at their hub travel there, where every pair is compared exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from flightlens.llm.words import mix
 
 # Sets of one hub that are compared in one task; more are dealt out in blocks.
 BLOCK = 2048
+# Bits of a set's bitmap; each holds whether an odd number of its elements fall there.
+BITS = 1024
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -28,12 +32,20 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int((mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64))
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A bitmap that differs between two sets in no more bits than the sets do in elements."""
+    places = (shingles & np.uint64(BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=BITS) & 1).astype(np.uint8)).tobytes()
+
+
 def set_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [(len(s), fingerprint(s) if len(s) else None) for s in shingle_sets(batch["text"])]
+        sets = [(len(s), fingerprint(s), parity_bits(s)) if len(s) else (0, None, None)
+                for s in shingle_sets(batch["text"])]
+        sizes, prints, bits = zip(*sets) if sets else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([p for _, p in sets], pa.int64())],
-            ["doc_id", "n_shingles", "print"])
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bits, pa.binary())],
+            ["doc_id", "n_shingles", "print", "bits"])
 
 
 def deal_signatures(buckets: int):
@@ -72,6 +84,20 @@ def meet(bucket: pa.Table) -> pa.Table:
     return pa.table({"hub": pa.array(pairs[:, 0]), "print": pa.array(pairs[:, 1])})
 
 
+def possible_partners(percent: int):
+    """Keep the sets that can be similar to another one of their block, judged by sizes and bitmaps."""
+    def keep(block: pa.Table) -> pa.Table:
+        sizes = block["n_shingles"].to_numpy()
+        bits = np.frombuffer(b"".join(block["bits"].to_pylist()), np.uint8).reshape(len(block), -1)
+        signs = np.unpackbits(bits, axis=1).astype(np.float32) * 2 - 1
+        both = sizes[:, None] + sizes[None, :]
+        differ = np.maximum((BITS - signs @ signs.T) / 2, np.abs(sizes[:, None] - sizes[None, :]))
+        possible = (100 + percent) * differ <= (100 - percent) * both
+        np.fill_diagonal(possible, False)
+        return block.select(["doc_id", "hub", "x", "y"]).filter(pa.array(possible.any(axis=1)))
+    return keep
+
+
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each pair of sets has in common, as a square matrix."""
     size = len(sets)
@@ -141,7 +167,7 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("signatures are made for a similarity of 80 percent")
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    prints = staged(texts.mapInArrow(set_prints, "doc_id long, n_shingles long, print long"), "prints")
+    prints = staged(texts.mapInArrow(set_prints, "doc_id long, n_shingles long, print long, bits binary"), "prints")
     distinct = prints.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -155,7 +181,9 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .join(distinct, "print")
                .select("doc_id", "hub", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
-    links = (members.join(texts, "doc_id").groupBy("hub", "x", "y")
+    likely = (members.join(prints.select("doc_id", "n_shingles", "bits"), "doc_id").groupBy("hub", "x", "y")
+              .applyInArrow(possible_partners(percent), "doc_id long, hub long, x int, y int"))
+    links = (likely.join(texts, "doc_id").groupBy("hub", "x", "y")
              .applyInArrow(similar_pairs(percent), "a long, b long"))
     groups = connected(links)
 
