@@ -53,12 +53,12 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _encoders(one_hot_numeric: list[str]) -> tuple[list, list[str]]:
-    indexers = [StringIndexer(inputCol=f"{c}_code", outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"{c}_code" for c in CATEGORICAL],
+                            outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoded_in = [f"{c}_idx" for c in CATEGORICAL] + one_hot_numeric
     encoded_out = [f"{c}_vec" for c in encoded_in]
     encoder = OneHotEncoder(inputCols=encoded_in, outputCols=encoded_out, handleInvalid="keep")
-    return [*indexers, encoder], encoded_out
+    return [indexer, encoder], encoded_out
 
 
 def split_by_date(df: DataFrame, split_date: str) -> tuple[DataFrame, DataFrame]:
@@ -74,10 +74,14 @@ def ontime_departure_classifier(flights: DataFrame, split_date: str = "2028-05-0
                                 reg_param: float = 0.01) -> DataFrame:
     """Logistic model of ``dep_delay == 0``; returns ``leg_id, p_ontime`` for
     the held-out flights on or after ``split_date``."""
-    labelled = (schedule_features(flights.where(F.col("dep_delay").isNotNull()))
-                .withColumn("label", (F.col("dep_delay") == 0).cast("double")))
+    numeric = ["hour", "weekday", "flight_band"]
+    # Training passes over the features many times; deduplicate the flights only once.
+    labelled = _checkpointed(
+        schedule_features(flights.where(F.col("dep_delay").isNotNull()))
+        .select("leg_id", "flight_date", *[f"{c}_code" for c in CATEGORICAL], *numeric, *SEASON,
+                (F.col("dep_delay") == 0).cast("double").alias("label")))
     train, test = split_by_date(labelled, split_date)
-    stages, encoded = _encoders(["hour", "weekday", "flight_band"])
+    stages, encoded = _encoders(numeric)
     assembler = VectorAssembler(inputCols=[*encoded, *SEASON], outputCol="features")
     model = Pipeline(stages=[*stages, assembler,
                              LogisticRegression(regParam=reg_param, maxIter=100)]).fit(train)
@@ -103,7 +107,8 @@ def arrival_delay_regressor(flights: DataFrame, split_date: str = "2028-05-01",
     the rounds do not nest their plans.  Unknown groups get effect zero.
     Returns ``leg_id, predicted_delay`` for flights on or after ``split_date``.
     """
-    labelled = schedule_features(flights.where(F.col("leg_delay").isNotNull()))
+    labelled = _checkpointed(schedule_features(flights.where(F.col("leg_delay").isNotNull()))
+                             .select("leg_id", "flight_date", "leg_delay", *factors))
     train, test = split_by_date(labelled, split_date)
     train = train.select("leg_delay", *factors)
     overall = train.agg(F.percentile_approx("leg_delay", 0.5, accuracy)).first()[0]
@@ -138,38 +143,50 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def airport_delay_profile(flights: DataFrame) -> DataFrame:
-    """Per airport: departures, on-time departure share, mean departure and
-    arrival delay of its departures, and its share of departures in each
-    six-hour block of the day."""
-    hour = dep_hour("dep_time")
-    block = F.floor(hour / 6)
-    deps = flights.where(F.col("origin").isNotNull())
-    return (deps.groupBy(F.col("origin").alias("airport"))
-            .agg(F.count(F.lit(1)).alias("departures"),
-                 F.avg((F.col("dep_delay") == 0).cast("double")).alias("ontime_share"),
-                 F.avg("dep_delay").alias("mean_dep_delay"),
-                 F.avg("arr_delay").alias("mean_arr_delay"),
-                 *[F.avg((block == b).cast("double")).alias(f"share_{6 * b:02d}h")
-                   for b in range(4)]))
+HOUR_SHARES = [f"share_{h:02d}h" for h in range(24)]
+PROFILE_FEATURES = ["ontime_share", "mean_dep_delay", "mean_arr_delay", *HOUR_SHARES]
 
 
-PROFILE_FEATURES = ["ontime_share", "mean_dep_delay", "mean_arr_delay",
-                    "share_00h", "share_06h", "share_12h", "share_18h"]
+def airport_delay_profile(flights: DataFrame) -> DataFrame:
+    """Per airport: departures, arrivals, on-time departure share, mean departure
+    and arrival delay of its departures, and the share of its departures in each
+    hour of the day (``2400`` counts as hour 0).  Measures of departures are NULL
+    where none has the needed field, as for an airport with arrivals only."""
+    hour = F.col("hour")
+    end = F.explode(F.array(F.struct(F.col("origin").alias("airport"), F.lit(True).alias("departs")),
+                            F.struct(F.col("dest").alias("airport"), F.lit(False).alias("departs"))))
+    ends = (flights.select(end.alias("end"), (dep_hour("dep_time") % 24).alias("hour"),
+                           "dep_delay", "arr_delay")
+            .select("end.*", "hour", "dep_delay", "arr_delay")
+            .where(F.col("airport").isNotNull()))
+
+    def of_departures(value: Column) -> Column:
+        return F.avg(F.when(F.col("departs"), value))
+
+    return (ends.groupBy("airport")
+            .agg(F.count_if("departs").alias("departures"),
+                 F.count_if(~F.col("departs")).alias("arrivals"),
+                 of_departures((F.col("dep_delay") == 0).cast("double")).alias("ontime_share"),
+                 of_departures(F.col("dep_delay")).alias("mean_dep_delay"),
+                 of_departures(F.col("arr_delay")).alias("mean_arr_delay"),
+                 *[of_departures((hour == h).cast("double")).alias(name)
+                   for h, name in enumerate(HOUR_SHARES)]))
 
 
 def airport_delay_clusters(flights: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
-    """Airports grouped into ``k`` clusters of similar delay profile (k-means
-    on standardised profile features, log traffic included)."""
-    profile = (airport_delay_profile(flights)
-               .na.fill(0.0, PROFILE_FEATURES)
-               .withColumn("log_departures", F.log1p("departures")))
-    assembler = VectorAssembler(inputCols=[*PROFILE_FEATURES, "log_departures"],
+    """Every airport in one of ``k`` clusters of similar delay profile (k-means on
+    standardised profile features, log traffic included).  An unknown measure
+    counts as the mean over the airports where it is known."""
+    profile = _checkpointed(airport_delay_profile(flights))
+    means = profile.agg(*[F.avg(c).alias(c) for c in PROFILE_FEATURES]).first().asDict()
+    profile = (profile.na.fill({c: m or 0.0 for c, m in means.items()})
+               .withColumn("log_movements", F.log1p(F.col("departures") + F.col("arrivals"))))
+    assembler = VectorAssembler(inputCols=[*PROFILE_FEATURES, "log_movements"],
                                 outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features",
                             withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler,
                              KMeans(k=k, seed=seed, featuresCol="features",
                                     predictionCol="cluster")]).fit(profile)
-    return model.transform(profile).select("airport", "cluster", "departures",
+    return model.transform(profile).select("airport", "cluster", "departures", "arrivals",
                                            *PROFILE_FEATURES)

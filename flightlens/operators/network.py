@@ -29,12 +29,18 @@ def airports(flights: DataFrame) -> DataFrame:
             .distinct())
 
 
-def route_weights(flights: DataFrame) -> DataFrame:
+def route_counts(flights: DataFrame) -> DataFrame:
+    """``origin, dest, weight``: flights per pair of codes, unknown ones included.
+
+    Checkpointed, so that everything derived from it reads the flights once.
+    """
+    return _checkpointed(flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("weight")))
+
+
+def route_weights(counts: DataFrame) -> DataFrame:
     """``src, dst, weight``: flights per directed route between different airports."""
-    return (flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()
-                          & (F.col("origin") != F.col("dest")))
-            .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("weight")))
+    return (counts.where(F.col("origin") != F.col("dest"))
+            .select(F.col("origin").alias("src"), F.col("dest").alias("dst"), "weight"))
 
 
 def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -47,11 +53,12 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     over one row per route and per airport.  Returns ``airport, score,
     rank`` with rank 1 the highest score, ties by code.
     """
-    nodes = _checkpointed(airports(flights))
+    counts = route_counts(flights)
+    nodes = _checkpointed(airports(counts))
     n = nodes.count()
     if n == 0:
         return nodes.select("airport", F.lit(0.0).alias("score"), F.lit(1).alias("rank")).limit(0)
-    weights = route_weights(flights)
+    weights = route_weights(counts)
     out_weight = weights.groupBy("src").agg(F.sum("weight").alias("_out"))
     edges = _checkpointed(
         weights.join(out_weight, "src")
@@ -98,7 +105,7 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
     Round k joins the pairs first reached in round k - 1 with the routes and
     keeps pairs not reached before.  Stops when a round finds nothing new.
     """
-    routes = _checkpointed(route_weights(flights).select("src", "dst"))
+    routes = route_weights(route_counts(flights)).select("src", "dst")
     reached = _checkpointed(routes.select(F.col("src").alias("from_airport"),
                                           F.col("dst").alias("to_airport"),
                                           F.lit(1).alias("legs")))
@@ -128,8 +135,9 @@ def components(flights: DataFrame) -> DataFrame:
     changes.  ``component`` is the smallest code in the component and
     ``component_size`` its number of airports.
     """
-    nodes = airports(flights)
-    pairs = route_weights(flights).select("src", "dst")
+    counts = route_counts(flights)
+    nodes = airports(counts)
+    pairs = route_weights(counts).select("src", "dst")
     links = _checkpointed(pairs.unionByName(pairs.select(F.col("dst").alias("src"),
                                                          F.col("src").alias("dst")))
                           .distinct())

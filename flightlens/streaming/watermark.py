@@ -4,7 +4,10 @@ The event time of a line is its flight date.  Each day's counts are final
 once the watermark (the latest flight date seen minus the lateness
 allowance) passes the end of the day; lines for a closed day are dropped
 rather than reopening it, and state for closed days is released.  Repeated
-deliveries of a line within the allowance are counted once.
+deliveries of a line within the allowance are counted once.  A flight dated
+after the day its line landed cannot have flown; such lines are left out, as
+one of them would otherwise close every day up to its date.  Days are counted
+in UTC whatever the session's time zone.
 """
 
 from __future__ import annotations
@@ -16,25 +19,29 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.functions import is_header
 from flightlens.operators.ingest import HEADER_PREFIX, parsed_columns
 
+DAY_SECONDS = 86_400
+
 
 def daily_traffic_watermarked(lines: DataFrame, allowance: str = "3 days",
                               header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Streaming ``airport, flight_date, movements`` per closed day (append mode)."""
     parsed = parsed_columns(F.col("line"))
+    event_seconds = F.unix_date("flight_date").cast("long") * DAY_SECONDS
     flights = (lines.where(~is_header("line", header_prefix))
-               .select("src_file", "line_no",
+               .select("src_file", "line_no", "landed_at",
                        parsed["flight_date"].alias("flight_date"),
                        parsed["origin"].alias("origin"), parsed["dest"].alias("dest"))
-               .where(F.col("flight_date").isNotNull())
-               .withColumn("event_time", F.col("flight_date").cast("timestamp"))
+               .where(event_seconds <= F.unix_seconds("landed_at"))
+               .withColumn("event_time", F.timestamp_seconds(event_seconds))
                .withWatermark("event_time", allowance)
                .dropDuplicatesWithinWatermark(["src_file", "line_no"]))
     ends = F.array(F.col("origin"), F.col("dest"))
+    day = F.floor(F.unix_seconds(F.col("window.start")) / DAY_SECONDS)
     return (flights.select("event_time", F.explode(ends).alias("airport"))
             .where(F.col("airport").isNotNull())
             .groupBy(F.window("event_time", "1 day"), "airport")
             .agg(F.count(F.lit(1)).alias("movements"))
-            .select("airport", F.to_date(F.col("window.start")).alias("flight_date"),
+            .select("airport", F.date_from_unix_date(day.cast("int")).alias("flight_date"),
                     "movements"))
 
 

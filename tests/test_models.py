@@ -43,9 +43,20 @@ def test_regressor_beats_training_median(legs):
     assert mae < base
 
 
-def test_clusters_cover_every_origin_once(legs):
+def test_clusters_cover_every_airport_once(legs):
     clusters = models.airport_delay_clusters(legs, k=4)
-    origins = legs.where(F.col("origin").isNotNull()).select("origin").distinct().count()
-    assert clusters.count() == origins
-    assert clusters.select("airport").distinct().count() == origins
+    airports = (legs.select(F.explode(F.array("origin", "dest")).alias("airport"))
+                .where(F.col("airport").isNotNull()).distinct().count())
+    assert clusters.count() == airports
+    assert clusters.select("airport").distinct().count() == airports
     assert clusters.where((F.col("cluster") < 0) | (F.col("cluster") > 3)).count() == 0
+
+
+def test_profile_counts_midnight_as_hour_zero_and_keeps_unknowns_open(spark):
+    rows = [("AAA", "BBB", "2400", 0.0, 3.0), ("AAA", "BBB", "0615", 4.0, None)]
+    flown = spark.createDataFrame(
+        rows, "origin string, dest string, dep_time string, dep_delay double, arr_delay double")
+    found = {r.airport: r for r in models.airport_delay_profile(flown).collect()}
+    start, end = found["AAA"], found["BBB"]
+    assert (start.share_00h, start.share_06h, start.ontime_share, start.mean_arr_delay) == (0.5, 0.5, 0.5, 3.0)
+    assert (end.departures, end.arrivals, end.ontime_share, end.share_00h) == (0, 2, None, None)

@@ -87,3 +87,25 @@ def test_watermarked_daily_traffic_drops_lines_for_closed_days(spark):
     assert rows[("CMI", 1)] == 1 and rows[("ORD", 5)] == 1
     assert ("ATL", 1) not in rows and ("DFW", 1) not in rows
     assert ("LAX", 10) not in rows
+
+
+def test_watermarked_days_ignore_session_zone_and_impossible_dates(spark):
+    from flightlens.streaming import start_daily_traffic
+    work = new_output_path(spark, "watermark-zone-test")
+    landing, output, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"
+    # Made-up deliveries: the first also holds a flight dated far in the future.
+    future = _day_line(1, "AAA", "BBB").replace("2027-07-01", "2099-01-01")
+    waves = [[_day_line(1, "CMI", "ORD"), future], [_day_line(2, "CMI", "ORD")],
+             [_day_line(9, "CMI", "ORD")], [_day_line(10, "CMI", "ORD")]]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for i, texts in enumerate(waves):
+        make_lines(spark, texts, src_file=f"d{i}.csv", landed_at=datetime(2027, 7, 12)) \
+            .coalesce(1).write.parquet(f"{landing}/delivery={i:03d}")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        start_daily_traffic(line_stream(spark, landing, 1), output, checkpoint,
+                            allowance="3 days").awaitTermination()
+        rows = {(r.airport, str(r.flight_date)): r.movements for r in spark.read.parquet(output).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows == {(airport, day): 1 for airport in ("CMI", "ORD") for day in ("2027-07-01", "2027-07-02")}
