@@ -3,11 +3,11 @@
 from flightlens.functions.fields import (
     clean_field,
     field,
-    field_count,
     is_header,
     nan_to_null,
     parse_decimal,
     parse_iso_date,
+    split_unquoted,
     trim_controls,
 )
 from flightlens.functions.legs import dep_hour, format_date, trip_key, utc_day_lag
@@ -16,12 +16,12 @@ __all__ = [
     "clean_field",
     "dep_hour",
     "field",
-    "field_count",
     "format_date",
     "is_header",
     "nan_to_null",
     "parse_decimal",
     "parse_iso_date",
+    "split_unquoted",
     "trim_controls",
     "trip_key",
     "utc_day_lag",

@@ -42,8 +42,16 @@ def field(fields: Column, i: int) -> Column:
     return clean_field(F.get(fields, F.lit(i)))
 
 
-def field_count(fields: Column) -> Column:
-    return F.size(fields)
+def split_unquoted(line: Column | str) -> Column:
+    """Split a line at the commas that have an even number of double quotes before them.
+
+    While the line is taken apart, a quote is written as a quote and ``q`` and an
+    unquoted comma as a quote and ``s``, so neither can be mistaken for the line's text.
+    """
+    outside = F.transform(F.split(_col(line), '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit('"s'))).otherwise(part))
+    return F.transform(F.split(F.array_join(outside, '"q'), '"s', -1),
+                       lambda piece: F.replace(piece, F.lit('"q'), F.lit('"')))
 
 
 def parse_decimal(c: Column | str) -> Column:

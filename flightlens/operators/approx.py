@@ -57,15 +57,18 @@ def count_min_sketch(df: DataFrame, key: str, epsilon: float = 0.001,
     over-count is ``epsilon x total / 8``, so by Markov's inequality it
     exceeds ``epsilon x total`` with probability at most 1/8; ``depth``
     independent rows make that ``(1/8)^depth <= failure``.  The sketch has
-    at most ``depth x width`` cells, whatever the input size.
+    at most ``depth x width`` cells, whatever the input size.  It is filled from
+    the count of each key, so that equal keys are added up before they are spread
+    over the sketch's rows.
     """
     width = int(math.ceil(8 / epsilon))
     depth = max(1, int(math.ceil(math.log(1 / failure) / math.log(8))))
     cells = (df.where(F.col(key).isNotNull())
-             .select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), key)
+             .groupBy(key).agg(F.count(F.lit(1)).alias("_times"))
+             .select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), key, "_times")
              .withColumn("bucket", _bucket(F.col(key), F.col("row"), width, seed))
              .groupBy("row", "bucket")
-             .agg(F.count(F.lit(1)).alias("count")))
+             .agg(F.sum("_times").alias("count")))
     return cells, depth, width
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions import field, is_header, parse_decimal, parse_iso_date
+from flightlens.functions import field, is_header, parse_decimal, parse_iso_date, split_unquoted
 from flightlens.operators.dedupe import latest_per_key
 
 HEADER_PREFIX = "flight_date,"
@@ -35,14 +35,17 @@ PARSED_COLUMNS = ["flight_date", "carrier", "origin", "dest", "dep_time",
                   "dep_delay", "leg_delay", "arr_delay", "malformed"]
 
 
-def parsed_columns(line: Column, positions: dict[str, int] | None = None) -> dict[str, Column]:
+def parsed_columns(line: Column, positions: dict[str, int] | None = None,
+                   fields: Column | None = None) -> dict[str, Column]:
     """Typed columns parsed from a raw line, plus ``malformed``.
 
+    ``fields`` is the line already split; without it, every comma splits.
+
     A line is malformed when it has fewer than 14 fields, or when the date
     or one of the three delays is present but unusable.
     """
     pos = {**POSITIONS, **(positions or {})}
-    fields = F.split(line, ",", -1)
+    fields = F.split(line, ",", -1) if fields is None else fields
     raw = {name: field(fields, i) for name, i in pos.items()}
     out = {
         "flight_date": parse_iso_date(raw["flight_date"]),
@@ -70,12 +73,13 @@ def parse_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREF
                        positions: dict[str, int] | None = None) -> DataFrame:
     """Every non-header raw row parsed by position, repeats included.
 
-    Output: ``src_file, line_no, landed_at`` and the parsed columns.
+    Output: those of ``src_file, line_no, landed_at`` that ``lines`` has, which
+    lines of plain text files lack, and the parsed columns.
     """
     if header_prefix:
         lines = lines.where(~is_header("line", header_prefix))
-    return _with_parsed(lines, positions).select("src_file", "line_no", "landed_at",
-                                                 *PARSED_COLUMNS)
+    origin = [c for c in ("src_file", "line_no", "landed_at") if c in lines.columns]
+    return _with_parsed(lines, positions).select(*origin, *PARSED_COLUMNS)
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
@@ -100,6 +104,20 @@ def ingest_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PRE
             .select("src_file", "line_no", *PARSED_COLUMNS))
 
 
+def quote_aware_flights(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
+    """The typed flight table with commas inside double quotes kept as text.
+
+    The same rows as :func:`ingest_flight_lines`, with ``repaired`` true for lines
+    that have such a comma; all others parse alike either way.
+    """
+    rows = (latest_lines(lines).where(~is_header("line", header_prefix))
+            .withColumn("_fields", split_unquoted("line")))
+    repaired = F.size("_fields") < F.size(F.split("line", ",", -1))
+    parsed = parsed_columns(F.col("line"), fields=F.col("_fields"))
+    return rows.select("src_file", "line_no", *[c.alias(n) for n, c in parsed.items()],
+                       repaired.alias("repaired"))
+
+
 def ingest_counts(lines: DataFrame, header_prefix: str | None = HEADER_PREFIX,
                   positions: dict[str, int] | None = None) -> DataFrame:
     """One row: lines read, repeats dropped, headers dropped and malformed lines."""

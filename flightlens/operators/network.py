@@ -9,7 +9,7 @@ driver to decide when to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators.ranking import global_rank
@@ -157,3 +157,24 @@ def components(flights: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("airport", F.col("label").alias("component"), "component_size"))
+
+
+def hub_closures(flights: DataFrame) -> DataFrame:
+    """Per airport, the ordered pairs without a direct route that it connects with
+    one stop, and those of them that no other airport connects.
+
+    One-stop links are built from distinct routes, so their number depends on the
+    network and not on the flights.
+    """
+    counts = route_counts(flights)
+    routes = route_weights(counts).select("src", "dst")
+    inbound = routes.select(F.col("src").alias("a"), F.col("dst").alias("via"))
+    outbound = routes.select(F.col("src").alias("via"), F.col("dst").alias("b"))
+    direct = routes.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    links = (inbound.join(outbound, "via").where(F.col("a") != F.col("b"))
+             .join(direct, ["a", "b"], "left_anti"))
+    ways = F.count(F.lit(1)).over(Window.partitionBy("a", "b"))
+    hubs = (links.withColumn("ways", ways).groupBy(F.col("via").alias("airport"))
+            .agg(F.count(F.lit(1)).alias("connected_pairs"),
+                 F.count_if(F.col("ways") == 1).alias("dependent_pairs")))
+    return airports(counts).join(hubs, "airport", "left").na.fill(0)

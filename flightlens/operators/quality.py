@@ -13,7 +13,6 @@ from flightlens.functions import is_header, utc_day_lag
 from flightlens.operators.dedupe import latest_per_key
 from flightlens.operators.ingest import (
     HEADER_PREFIX,
-    ingest_flight_lines,
     latest_lines,
     parsed_columns,
 )
@@ -77,18 +76,21 @@ def duplicate_flight_lines(lines: DataFrame) -> DataFrame:
     """Raw (src_file, line_no) keys received more than once.
 
     Aggregated per delivery first and then per key, so counting distinct
-    deliveries needs no distinct aggregate.  ``same_text`` compares the
-    smallest and greatest text, which are equal only when all copies are.
+    deliveries needs no distinct aggregate.  ``same_text`` compares two 64-bit
+    hashes of each text, so that no text is sorted or shuffled.
     """
+    hashes = {"a": F.xxhash64("line"), "b": F.xxhash64(F.lit("second"), "line")}
     per_delivery = (lines.groupBy("src_file", "line_no", "landed_at")
                     .agg(F.count(F.lit(1)).alias("_copies"),
-                         F.min("line").alias("_lo"), F.max("line").alias("_hi")))
+                         *[F.min(h).alias(f"_lo_{k}") for k, h in hashes.items()],
+                         *[F.max(h).alias(f"_hi_{k}") for k, h in hashes.items()]))
+    same = [F.min(f"_lo_{k}") == F.max(f"_hi_{k}") for k in hashes]
     return (per_delivery.groupBy("src_file", "line_no")
             .agg(F.sum("_copies").cast("long").alias("copies"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.min("landed_at").alias("first_landed_at"),
                  F.max("landed_at").alias("last_landed_at"),
-                 (F.min("_lo") == F.max("_hi")).alias("same_text"))
+                 (same[0] & same[1]).alias("same_text"))
             .where(F.col("copies") > 1))
 
 
@@ -114,33 +116,16 @@ def late_loaded_legs(legs: DataFrame, max_lag_days: int = 14) -> DataFrame:
             .where(F.col("lag_days") > max_lag_days))
 
 
-def file_quality_summary(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
-    """Per delivered file: lines, headers, malformed, missing airports, late.
+def file_quality_summary(lines: DataFrame, max_lag_days: int = 14,
+                         header_prefix: str = HEADER_PREFIX) -> DataFrame:
+    """Per file, by its latest delivery: lines, headers, malformed, missing airports,
+    flights more than ``max_lag_days`` old when they landed, and the span of dates.
 
-    Line and header counts come from the file's latest delivery; the parsed
-    measures from the typed rows ingested for the file.  Every step is a hash
-    aggregation or a join against one row per file, so a huge file never
-    lands in one task.
+    Lines are read once and measured per delivery; the latest delivery is then
+    picked among those few rows.
     """
-    last = lines.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
-    delivery = (lines.join(last, ["src_file", "landed_at"])
-                .groupBy("src_file", "landed_at", "line_no")
-                .agg(F.max(is_header("line", header_prefix).cast("int")).alias("_hdr"))
-                .groupBy("src_file", "landed_at")
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.sum("_hdr").cast("long").alias("header_lines")))
-    typed = (ingest_flight_lines(lines, header_prefix)
-             .groupBy("src_file")
-             .agg(F.count_if("malformed").alias("malformed"),
-                  F.count_if(F.col("origin").isNull() | F.col("dest").isNull())
-                   .alias("missing_airport"),
-                  F.min("flight_date").alias("min_flight_date"),
-                  F.max("flight_date").alias("max_flight_date")))
-    return (delivery.join(typed, "src_file", "left")
-            .select("src_file", "landed_at", "lines", "header_lines",
-                    F.coalesce("malformed", F.lit(0)).alias("malformed"),
-                    F.coalesce("missing_airport", F.lit(0)).alias("missing_airport"),
-                    "min_flight_date", "max_flight_date"))
+    measures = _delivery_measures(lines, header_prefix, max_lag_days)
+    return latest_per_key(measures, ["src_file"], "landed_at")
 
 
 def board_rank_changes(old_board: DataFrame, new_ranking: DataFrame,
@@ -164,12 +149,24 @@ def board_rank_changes(old_board: DataFrame, new_ranking: DataFrame,
 def delivery_quality(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Per delivery (src_file, landed_at): lines (each line_no once), header
     lines and malformed non-header lines."""
-    malformed = parsed_columns(F.col("line"))["malformed"]
+    return (_delivery_measures(lines, header_prefix, 14)
+            .select("src_file", "landed_at", "lines", "header_lines", "malformed"))
+
+
+def _delivery_measures(lines: DataFrame, header_prefix: str, max_lag_days: int) -> DataFrame:
+    """Counts and dates of each delivery, in which each line_no counts once."""
+    parsed = parsed_columns(F.col("line"))
     header = is_header("line", header_prefix)
+    flags = {"header_lines": header,
+             "malformed": ~header & parsed["malformed"],
+             "missing_airport": ~header & (parsed["origin"].isNull() | parsed["dest"].isNull())}
+    day = F.when(~header, parsed["flight_date"])
     per_line = (lines.groupBy("src_file", "landed_at", "line_no")
-                .agg(F.max(header.cast("int")).alias("_hdr"),
-                     F.max((~header & malformed).cast("int")).alias("_bad")))
+                .agg(*[F.max(flag.cast("int")).alias(name) for name, flag in flags.items()],
+                     F.max(day).alias("_day")))
+    late = utc_day_lag("_day", "landed_at") > max_lag_days
     return (per_line.groupBy("src_file", "landed_at")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum("_hdr").cast("long").alias("header_lines"),
-                 F.sum("_bad").cast("long").alias("malformed")))
+                 *[F.sum(name).cast("long").alias(name) for name in flags],
+                 F.count_if(late).alias("late_lines"),
+                 F.min("_day").alias("min_flight_date"), F.max("_day").alias("max_flight_date")))

@@ -15,20 +15,25 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens import schemas
 from flightlens.functions import is_header
 from flightlens.operators import itineraries, punctuality, quality, traffic
-from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, parsed_columns
-from flightlens.plans.lines import INGEST_CTE
+from flightlens.operators.ingest import (
+    HEADER_PREFIX,
+    PARSED_COLUMNS,
+    flagged_latest_lines,
+    parse_flight_lines,
+    quote_aware_flights,
+)
+from flightlens.plans.lines import INGEST_CTE, PARSED_SELECT_SQL
 from flightlens.plans.traffic import MOVEMENTS_BODY, concentration_ctes
 from flightlens.session import new_output_path
 from flightlens.sources.keyed import upsert_snapshot
 from flightlens.sources.tables import read_board, read_flight_lines
-from flightlens.sources.text import write_key_values
+from flightlens.sources.text import read_lines, write_key_values
 
 log = logging.getLogger(__name__)
 
@@ -54,37 +59,31 @@ def ingest_lines(lines: DataFrame, out_dir: str,
     Writes ``flights`` (one row per (src_file, line_no), latest delivery,
     headers dropped), ``quarantine`` (malformed lines with their raw text)
     and ``counts`` (lines read, repeats dropped, headers dropped, malformed).
-    The keyed and parsed lines are computed once and kept while the three
-    outputs are written; a lost executor's share is recomputed from lineage.
+    Lines are keyed and parsed once, into ``latest``: the typed columns of every
+    line, with the raw text of malformed ones only.  The outputs are cut from it.
     """
     spark = lines.sparkSession
-    newest_first = Window.partitionBy("src_file", "line_no").orderBy(F.col("landed_at").desc())
-    parsed = parsed_columns(F.col("line"))
-    latest = (lines.withColumn("_copy", F.row_number().over(newest_first))
-              .where(F.col("_copy") == 1)
-              .select("src_file", "line_no", "landed_at", "line",
-                      is_header("line", header_prefix).alias("_header"),
-                      *[c.alias(n) for n, c in parsed.items()])
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        rows = latest.where(~F.col("_header"))
-        flights_path = f"{out_dir}/flights"
-        quarantine_path = f"{out_dir}/quarantine"
-        rows.select("src_file", "line_no", *PARSED_COLUMNS) \
-            .write.mode("errorifexists").parquet(flights_path)
-        rows.where(F.col("malformed")) \
-            .select("src_file", "line_no", "landed_at", "line") \
-            .write.mode("errorifexists").parquet(quarantine_path)
-        # A row count of the raw input needs no data pages when it is Parquet.
-        read = lines.count()
-        counts = latest.agg(
-            F.lit(read).cast("long").alias("lines_read"),
-            (F.lit(read) - F.count(F.lit(1))).cast("long").alias("repeats_dropped"),
-            F.count_if("_header").alias("headers_dropped"),
-            F.count_if(~F.col("_header") & F.col("malformed")).alias("malformed"))
-        result = _write_counts(spark, counts, f"{out_dir}/counts")
-    finally:
-        latest.unpersist()
+    latest_path = f"{out_dir}/latest"
+    bad = ~F.col("is_header") & F.col("malformed")
+    (flagged_latest_lines(lines, header_prefix)
+     .select("src_file", "line_no", *PARSED_COLUMNS, "is_header",
+             F.when(bad, F.col("landed_at")).alias("landed_at"), F.when(bad, F.col("line")).alias("line"))
+     .write.mode("errorifexists").parquet(latest_path))
+    latest = spark.read.parquet(latest_path)
+    flights_path = f"{out_dir}/flights"
+    quarantine_path = f"{out_dir}/quarantine"
+    latest.where(~F.col("is_header")).select("src_file", "line_no", *PARSED_COLUMNS) \
+        .write.mode("errorifexists").parquet(flights_path)
+    latest.where(bad).select("src_file", "line_no", "landed_at", "line") \
+        .write.mode("errorifexists").parquet(quarantine_path)
+    # A row count of the raw input needs no data pages when it is Parquet.
+    read = lines.count()
+    counts = latest.agg(
+        F.lit(read).cast("long").alias("lines_read"),
+        (F.lit(read) - F.count(F.lit(1))).cast("long").alias("repeats_dropped"),
+        F.count_if("is_header").alias("headers_dropped"),
+        F.count_if(bad).alias("malformed"))
+    result = _write_counts(spark, counts, f"{out_dir}/counts")
     log.info("ingested %s: %s", out_dir, result)
     return IngestResult(flights_path, quarantine_path, result)
 
@@ -127,8 +126,37 @@ def flight_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir, out_dir).select(*INGEST_COLUMNS)
 
 
+# A field is a run of characters that are no comma, or stand inside double quotes.
+QUOTED_COMMA_REPAIR_SQL = f"""WITH {INGEST_CTE}
+SELECT src_file, line_no, {PARSED_SELECT_SQL} FROM (
+  SELECT l.src_file, l.line_no, len(l.parts) AS pieces,
+         regexp_extract_all(',' || l.line, ',((?:[^",]|"[^"]*(?:"|$))*)', 1) AS parts
+  FROM latest l SEMI JOIN ingested i ON l.src_file = i.src_file AND l.line_no = i.line_no)
+WHERE len(parts) < pieces"""
+
+
+def quoted_comma_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed flight table with commas inside quoted names kept as text;
+    returns the rows that this changed the fields of."""
+    path = new_output_path(spark, "quoted_comma_repair") + "/flights"
+    quote_aware_flights(read_flight_lines(spark, base_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).where("repaired").select(*INGEST_COLUMNS)
+
+
 # Reports -------------------------------------------------------------------
 
+def text_folder_top_airports(spark: SparkSession, input_dir: str, output_dir: str,
+                             n: int = 1000) -> DataFrame:
+    """Report the ``n`` busiest airports of a folder of plain text lines.
+
+    Writes ``airport<TAB>movements`` lines, rank 1 first, into ``output_dir``, which
+    must not exist.  Text lines have no delivery, so each one counts.
+    """
+    top = traffic.top_airports(parse_flight_lines(read_lines(spark, input_dir)), n=n)
+    write_key_values(top, output_dir, "airport", "movements", order_by=["rank"], single_file=True)
+    return top
+
+
 def airport_traffic_report(flights: DataFrame, out_dir: str, n: int = 1000) -> DataFrame:
     """Write ``airport<TAB>movements`` for the ``n`` busiest airports, rank 1 first."""
     top = traffic.top_airports(flights, n=n)

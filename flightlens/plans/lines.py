@@ -31,7 +31,7 @@ def _sql_date(i: int) -> str:
             f"THEN TRY_CAST({f} AS DATE) END")
 
 
-_IS_HEADER_SQL = ("starts_with(regexp_replace(line, '^[\\x00-\\x20\\x7F]+|[\\x00-\\x20\\x7F]+$', "
+IS_HEADER_SQL = ("starts_with(regexp_replace(line, '^[\\x00-\\x20\\x7F]+|[\\x00-\\x20\\x7F]+$', "
                   "'', 'g'), 'flight_date,')")
 
 # Malformed: fewer than 14 fields, or a date or delay present but unusable.
@@ -62,13 +62,13 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY src_file, line_no ORDER BY landed_at DESC) = 1),
 ingested AS (
   SELECT src_file, line_no, landed_at, {PARSED_SELECT_SQL}
-  FROM latest WHERE NOT {_IS_HEADER_SQL})"""
+  FROM latest WHERE NOT {IS_HEADER_SQL})"""
 
 
 PARSE_FLIGHT_LINES_SQL = f"""
 SELECT src_file, line_no, landed_at, {PARSED_SELECT_SQL}
 FROM (SELECT *, string_split(line, ',') AS parts FROM flight_lines)
-WHERE NOT {_IS_HEADER_SQL}"""
+WHERE NOT {IS_HEADER_SQL}"""
 
 
 def parse_flight_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,27 +102,26 @@ def late_flight_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_flight_lines(_lines(spark, base_dir))
 
 
-FILE_QUALITY_SUMMARY_SQL = f"""WITH {INGEST_CTE},
-last AS (SELECT src_file, max(landed_at) AS landed_at FROM flight_lines GROUP BY src_file),
-delivery AS (
-  SELECT l.src_file, l.landed_at, count(DISTINCT l.line_no) AS lines,
-         count(DISTINCT CASE WHEN {_IS_HEADER_SQL.replace('line,', 'l.line,')} THEN l.line_no END)
-           AS header_lines
-  FROM flight_lines l JOIN last USING (src_file, landed_at)
-  GROUP BY l.src_file, l.landed_at),
+FILE_QUALITY_SUMMARY_SQL = f"""
+WITH delivery AS (
+  SELECT src_file, landed_at, line_no, any_value(line) AS line FROM flight_lines
+  WHERE (src_file, landed_at) IN (SELECT (src_file, max(landed_at)) FROM flight_lines GROUP BY src_file)
+  GROUP BY src_file, landed_at, line_no),
 typed AS (
-  SELECT src_file, count(*) FILTER (WHERE malformed) AS malformed,
-         count(*) FILTER (WHERE origin IS NULL OR dest IS NULL) AS missing_airport,
-         min(flight_date) AS min_flight_date, max(flight_date) AS max_flight_date
-  FROM ingested GROUP BY src_file)
-SELECT d.src_file, d.landed_at, d.lines, d.header_lines,
-       coalesce(t.malformed, 0) AS malformed, coalesce(t.missing_airport, 0) AS missing_airport,
-       t.min_flight_date, t.max_flight_date
-FROM delivery d LEFT JOIN typed t USING (src_file)"""
+  SELECT src_file, landed_at, {IS_HEADER_SQL} AS is_header, {PARSED_SELECT_SQL}
+  FROM (SELECT *, string_split(line, ',') AS parts FROM delivery))
+SELECT src_file, landed_at, count(*) AS lines, count(*) FILTER (WHERE is_header) AS header_lines,
+       count(*) FILTER (WHERE NOT is_header AND malformed) AS malformed,
+       count(*) FILTER (WHERE NOT is_header AND (origin IS NULL OR dest IS NULL)) AS missing_airport,
+       count(*) FILTER (WHERE NOT is_header AND date_diff('day', flight_date, CAST(landed_at AS DATE)) > 14)
+         AS late_lines,
+       min(flight_date) FILTER (WHERE NOT is_header) AS min_flight_date,
+       max(flight_date) FILTER (WHERE NOT is_header) AS max_flight_date
+FROM typed GROUP BY src_file, landed_at"""
 
 
 def file_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per delivered file: lines, headers, malformed, missing airports and dates."""
+    """Per delivered file: lines, headers, malformed, missing airports, late and dates."""
     return quality.file_quality_summary(_lines(spark, base_dir))
 
 
@@ -131,7 +130,7 @@ WITH per_line AS (
   SELECT src_file, landed_at, line_no, any_value(line) AS line
   FROM flight_lines GROUP BY src_file, landed_at, line_no),
 flagged AS (
-  SELECT src_file, landed_at, {_IS_HEADER_SQL} AS is_header, {MALFORMED_SQL} AS malformed
+  SELECT src_file, landed_at, {IS_HEADER_SQL} AS is_header, {MALFORMED_SQL} AS malformed
   FROM (SELECT *, string_split(line, ',') AS parts FROM per_line))
 SELECT src_file, landed_at, count(*) AS lines, count(*) FILTER (WHERE is_header) AS header_lines,
        count(*) FILTER (WHERE NOT is_header AND malformed) AS malformed

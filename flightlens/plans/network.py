@@ -45,3 +45,21 @@ FROM labelled"""
 def route_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airports grouped into components connected by routes in either direction."""
     return network.components(_flights(spark, base_dir))
+
+
+HUB_CLOSURE_IMPACT_SQL = f"""WITH {FLIGHTS_CTE},
+nodes AS (SELECT origin AS airport FROM flights WHERE origin IS NOT NULL
+          UNION SELECT dest FROM flights WHERE dest IS NOT NULL),
+routes AS (SELECT DISTINCT origin AS a, dest AS b FROM flights WHERE origin <> dest),
+links AS (SELECT i.a, i.b AS via, o.b FROM routes i JOIN routes o ON i.b = o.a
+          WHERE i.a <> o.b AND NOT EXISTS (SELECT 1 FROM routes r WHERE r.a = i.a AND r.b = o.b)),
+sole AS (SELECT a, b, min(via) AS via FROM links GROUP BY a, b HAVING count(*) = 1)
+SELECT airport, (SELECT count(*) FROM links WHERE via = airport) AS connected_pairs,
+       (SELECT count(*) FROM sole WHERE via = airport) AS dependent_pairs
+FROM nodes"""
+
+
+def hub_closure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airport, the airport pairs it connects with one stop and those that would
+    lose their only such connection if it closed."""
+    return network.hub_closures(_flights(spark, base_dir))

@@ -67,9 +67,9 @@ SELECT carrier, ontime_flights, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 10"""
 
 
-def top_ontime_carriers(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_ontime_carriers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ten carriers with the most fully on-time flights."""
-    return punctuality.top_ontime_carriers(_flights(spark, base_dir), n=10)
+    return punctuality.top_ontime_carriers(_flights(spark, base_dir), n=n)
 
 
 TOP_ONTIME_CARRIERS_COLLAPSED_SQL = f"""WITH {_CARRIER_COUNTS_CTE},
@@ -79,9 +79,9 @@ SELECT carrier, ontime_flights, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 10"""
 
 
-def top_ontime_carriers_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_ontime_carriers_collapsed(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Top ten distinct on-time counts, one carrier (the greatest code) per count."""
-    return punctuality.top_ontime_carriers(_flights(spark, base_dir), n=10, ties="collapse")
+    return punctuality.top_ontime_carriers(_flights(spark, base_dir), n=n, ties="collapse")
 
 
 def _per_origin_sql(cte: str, item: str, collapsed: bool) -> str:
@@ -101,33 +101,33 @@ WHERE rank <= 10"""
 TOP_CARRIERS_BY_ORIGIN_SQL = _per_origin_sql(_ORIGIN_CARRIER_CTE, "carrier", False)
 
 
-def top_carriers_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_carriers_by_origin(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per origin, the ten carriers with the most zero-delay departures."""
-    return punctuality.top_carriers_by_origin(_flights(spark, base_dir), n=10)
+    return punctuality.top_carriers_by_origin(_flights(spark, base_dir), n=n)
 
 
 TOP_CARRIERS_BY_ORIGIN_COLLAPSED_SQL = _per_origin_sql(_ORIGIN_CARRIER_CTE, "carrier", True)
 
 
-def top_carriers_by_origin_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_carriers_by_origin_collapsed(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per origin, top ten distinct on-time counts, one carrier per count."""
-    return punctuality.top_carriers_by_origin(_flights(spark, base_dir), n=10, ties="collapse")
+    return punctuality.top_carriers_by_origin(_flights(spark, base_dir), n=n, ties="collapse")
 
 
 TOP_DESTINATIONS_BY_ORIGIN_SQL = _per_origin_sql(_ORIGIN_DEST_CTE, "dest", False)
 
 
-def top_destinations_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_destinations_by_origin(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per origin, the ten destinations with the most zero-delay departures."""
-    return punctuality.top_destinations_by_origin(_flights(spark, base_dir), n=10)
+    return punctuality.top_destinations_by_origin(_flights(spark, base_dir), n=n)
 
 
 TOP_DESTINATIONS_BY_ORIGIN_COLLAPSED_SQL = _per_origin_sql(_ORIGIN_DEST_CTE, "dest", True)
 
 
-def top_destinations_by_origin_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_destinations_by_origin_collapsed(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per origin, top ten distinct on-time counts, one destination per count."""
-    return punctuality.top_destinations_by_origin(_flights(spark, base_dir), n=10,
+    return punctuality.top_destinations_by_origin(_flights(spark, base_dir), n=n,
                                                   ties="collapse")
 
 
@@ -151,17 +151,17 @@ WHERE rank <= 10"""
 ROUTE_CARRIER_DELAYS_SQL = _route_rank_sql("DESC")
 
 
-def route_carrier_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_carrier_delays(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per route, the ten carriers with the highest mean arrival delay."""
-    return punctuality.route_carrier_delays(_flights(spark, base_dir), n=10, keep="highest")
+    return punctuality.route_carrier_delays(_flights(spark, base_dir), n=n, keep="highest")
 
 
 ROUTE_CARRIER_DELAYS_LOWEST_SQL = _route_rank_sql("ASC")
 
 
-def route_carrier_delays_lowest(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_carrier_delays_lowest(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per route, the ten most punctual carriers by mean arrival delay."""
-    return punctuality.route_carrier_delays(_flights(spark, base_dir), n=10, keep="lowest")
+    return punctuality.route_carrier_delays(_flights(spark, base_dir), n=n, keep="lowest")
 
 
 CARRIER_ONTIME_RATE_SQL = f"""WITH {FLIGHTS_CTE}

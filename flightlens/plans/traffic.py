@@ -56,9 +56,9 @@ SELECT airport, movements, CAST(rank AS INTEGER) AS rank FROM (
   FROM movements) WHERE rank <= 1000"""
 
 
-def top_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_airports(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """The 1,000 busiest airports by movements, with distinct ranks."""
-    return traffic.top_airports(_flights(spark, base_dir), n=1000)
+    return traffic.top_airports(_flights(spark, base_dir), n=n)
 
 
 TOP_AIRPORTS_COLLAPSED_SQL = f"""WITH {MOVEMENTS_CTE},
@@ -68,9 +68,9 @@ SELECT airport, movements, CAST(rank AS INTEGER) AS rank FROM (
   FROM kept) WHERE rank <= 1000"""
 
 
-def top_airports_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_airports_collapsed(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """Busiest airports with one airport per distinct movement count."""
-    return traffic.top_airports(_flights(spark, base_dir), n=1000, ties="collapse")
+    return traffic.top_airports(_flights(spark, base_dir), n=n, ties="collapse")
 
 
 TRAFFIC_RANK_SPLIT_SQL = f"""WITH {MOVEMENTS_CTE}

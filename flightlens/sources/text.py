@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob of text read as one row per line (``value``)."""
-    return spark.read.text(path)
+    """A file, folder or glob of text read as one row per line (``line``)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def key_value_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:

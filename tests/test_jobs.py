@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from flightlens import schemas
 from flightlens.plans import jobs
 from flightlens.session import local_path, new_output_path
@@ -67,3 +69,20 @@ def test_nightly_run_produces_seven_outputs(spark, small_dir):
 def test_outputs_go_below_the_checkpoint_folder(spark):
     root = local_path(spark.sparkContext.getCheckpointDir())
     assert local_path(new_output_path(spark, "x")).startswith(root)
+
+
+def test_ingest_of_no_lines_writes_empty_tables(spark):
+    out = new_output_path(spark, "empty-ingest-test")
+    result = jobs.ingest_lines(spark.createDataFrame([], schemas.FLIGHT_LINES), out)
+    assert set(result.counts.values()) == {0}
+    assert jobs.read_ingested(spark, result).count() == 0
+
+
+def test_text_folder_report_counts_every_line(spark):
+    work = new_output_path(spark, "text-folder-test")
+    _lines(spark).select("line").write.text(f"{work}/in")
+    top = jobs.text_folder_top_airports(spark, f"{work}/in", f"{work}/out", n=3)
+    assert [tuple(r) for r in top.collect()] == [("ORD", 4, 1), ("CMI", 2, 2), ("LAX", 2, 3)]
+    assert [r.value for r in spark.read.text(f"{work}/out").collect()] == ["ORD\t4", "CMI\t2", "LAX\t2"]
+    with pytest.raises(Exception, match="(?i)exist"):
+        jobs.text_folder_top_airports(spark, f"{work}/in", f"{work}/out", n=3)

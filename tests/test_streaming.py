@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from flightlens import schemas
 from flightlens.operators.ingest import ingest_flight_lines
 from flightlens.operators.traffic import airport_traffic
 from flightlens.session import new_output_path
@@ -109,3 +110,21 @@ def test_watermarked_days_ignore_session_zone_and_impossible_dates(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert rows == {(airport, day): 1 for airport in ("CMI", "ORD") for day in ("2027-07-01", "2027-07-02")}
+
+
+def test_board_follows_each_batch_and_keeps_left_keys(spark):
+    work = new_output_path(spark, "board-stream-test")
+    old = datetime(2027, 1, 1)
+    seed = spark.createDataFrame([("CMI", "AA", 9, 1, old), ("SEA", "UA", 3, 1, old)],
+                                 schemas.ORIGIN_CARRIER_BOARD)
+    job = LineStreamJob(f"{work}/state", ["origin_carrier_board"], board_seed=seed)
+    on_time = _day_line(1, "CMI", "ORD")
+    carrier = on_time.split(",")[2]
+    waves = [[on_time] * 2, [on_time.replace(f",{carrier},", ",ZZ,")] * 3]
+    for i, texts in enumerate(waves):
+        make_lines(spark, texts, src_file=f"d{i}.csv", landed_at=datetime(2027, 7, 11 + i)) \
+            .coalesce(1).write.parquet(f"{work}/landing/delivery={i}")
+        job.run_available(line_stream(spark, f"{work}/landing", 1), f"{work}/checkpoint")
+    board = {(r.origin, r.carrier): (r.ontime_flights, r.rank) for r in job.board(spark).collect()}
+    expected = {("CMI", "AA"): (9, 1), ("SEA", "UA"): (3, 1), ("CMI", "ZZ"): (3, 1)}
+    assert board == {**expected, ("CMI", carrier): (2, 2)}
