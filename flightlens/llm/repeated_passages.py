@@ -80,7 +80,7 @@ def binary_rows(bucket: np.ndarray, *columns: np.ndarray) -> list[dict[int, byte
     return [{n: column[a:b].tobytes() for n, a, b in cuts} for column in columns]
 
 
-PACKED = ["blocks", "documents", "starts", "lengths", "windows", "known_documents", "known_starts", "known_lengths"]
+PACKED = ["documents", "starts", "lengths", "windows", "known_documents", "known_starts", "known_lengths"]
 
 
 def deal_blocks(buckets: int):
@@ -102,9 +102,9 @@ def deal_blocks(buckets: int):
             first, length = runs(block, document, at=start)
             bucket = (mix(block[first]) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
-            windows = window.astype(np.uint32)[np.argsort(np.repeat(bucket, length), kind="stable")]
-            columns = binary_rows(bucket[order], block[first][order], document[first][order],
-                                  start[first][order], length[order].astype(np.int32))
+            windows = window[np.argsort(np.repeat(bucket, length), kind="stable")]
+            columns = binary_rows(bucket[order], document[first][order], start[first][order],
+                                  length[order].astype(np.int32))
             columns += binary_rows(np.sort(np.repeat(bucket, length)), windows)
             columns += binary_rows((settled[0] % buckets).astype(np.uint64)[(o := np.argsort(settled[0] % buckets, kind="stable"))],
                                    *(x[o] for x in settled))
@@ -117,12 +117,12 @@ def deal_blocks(buckets: int):
 
 def find_repeats(bucket: pa.Table) -> pa.Table:
     """Runs of windows that an earlier document has: document, first word, number of windows."""
-    kinds = [np.uint64, np.int64, np.int32, np.int32, np.uint32, np.int64, np.int32, np.int32]
-    block, document, start, length, window, *known = (
+    kinds = [np.int64, np.int32, np.int32, np.uint64, np.int64, np.int32, np.int32]
+    document, start, length, window, *known = (
         np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in zip(PACKED, kinds))
     place = np.arange(len(window)) - np.repeat(np.cumsum(length) - length, length)
     document, start = np.repeat(document, length), np.repeat(start, length) + place
-    later = later_copies(mix(np.repeat(block, length) + mix(window.astype(np.uint64))), document)
+    later = later_copies(window, document)
     document, start = document[later], start[later]
     first, length = runs(document, at=start)
     return pa.table({"doc_id": pa.array(np.concatenate([document[first], known[0]]), pa.int64()),

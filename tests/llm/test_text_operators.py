@@ -116,6 +116,14 @@ def test_repeated_passages_go_from_later_documents(documents, texts):
     assert removed > 1000
 
 
+def test_a_common_phrase_removes_no_words_around_it(spark):
+    forty = "concat_ws(' ', transform(sequence(1, 40), i -> concat({}, i)))".format
+    before, phrase, after = forty("'a', id, '-'"), forty("'licence'"), forty("'b', id, '-'")
+    texts = spark.range(30_000).selectExpr("id as doc_id", f"concat_ws(' ', {before}, {phrase}, {after}) as text")
+    found = drop_repeated_passages(texts).selectExpr("count(*)", "sum(n_words)", "sum(n_removed)").first()
+    assert tuple(found) == (30_000, 3_600_000, 0)
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "r\nr\nr\nr\nr"), (4, "a\nb"), (5, None), (6, "b\nc\nd"),
             (7, "\n\n\n\n"), (None, "a\nb\nc"), (8, "q\n\n\n\n\nq")]
