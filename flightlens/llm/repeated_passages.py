@@ -83,9 +83,35 @@ def binary_rows(bucket: np.ndarray, *columns: np.ndarray) -> list[dict[int, byte
 PACKED = ["documents", "starts", "lengths", "windows", "known_documents", "known_starts", "known_lengths"]
 
 
-def deal_blocks(buckets: int):
+def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many windows of each batch select a block."""
+    for batch in batches:
+        blocks, windows = np.unique(windows_of(batch)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks.view(np.int64)), pa.array(windows)], ["block", "windows"])
+
+
+def common_blocks(texts: DataFrame, buckets: int) -> np.ndarray:
+    """The ``buckets`` most selected blocks in a sixteenth of the documents, in ascending order.
+
+    Any other block has less than one bucket's share of the windows there.
+    """
+    found = (texts.where("pmod(xxhash64(doc_id), 16) = 0").mapInArrow(count_blocks, "block long, windows long")
+             .groupBy("block").agg(F.sum("windows").alias("windows")).orderBy(F.desc("windows"), "block").limit(buckets))
+    return np.sort(np.array([r["block"] for r in found.collect()], np.int64).view(np.uint64))
+
+
+def bucket_of(window: np.ndarray, block: np.ndarray, common: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each window: that of its block, or its own if the block is a common one."""
+    key = block
+    if len(common):
+        key = np.where(common[np.minimum(np.searchsorted(common, block), len(common) - 1)] == block, window, block)
+    return (mix(key) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
+def deal_windows(buckets: int, common: np.ndarray):
     """Send each run of windows with one block to that block's bucket.
 
+    Windows of the ``common`` blocks are spread over all buckets; equal ones still meet.
     Windows that a smaller document of the same batch has too are settled here and
     only passed on, so that however often a passage occurs, a bucket gets it from
     each batch once.
@@ -99,13 +125,14 @@ def deal_blocks(buckets: int):
             first, length = runs(document[known], at=start[known])
             settled = document[known][first], start[known][first], length.astype(np.int32)
             window, block, document, start = (x[~known] for x in (window, block, document, start))
-            first, length = runs(block, document, at=start)
-            bucket = (mix(block[first]) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            place = bucket_of(window, block, common, buckets)
+            first, length = runs(place, document, at=start)
+            bucket = place[first]
             order = np.argsort(bucket, kind="stable")
-            windows = window[np.argsort(np.repeat(bucket, length), kind="stable")]
+            windows = window[np.argsort(place, kind="stable")]
             columns = binary_rows(bucket[order], document[first][order], start[first][order],
                                   length[order].astype(np.int32))
-            columns += binary_rows(np.sort(np.repeat(bucket, length)), windows)
+            columns += binary_rows(np.sort(place), windows)
             columns += binary_rows((settled[0] % buckets).astype(np.uint64)[(o := np.argsort(settled[0] % buckets, kind="stable"))],
                                    *(x[o] for x in settled))
             names = sorted(set().union(*columns))
@@ -142,8 +169,9 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.where("doc_id is not null").mapInArrow(
-        deal_blocks(buckets), "bucket int, " + ", ".join(f"{c} binary" for c in PACKED))
+    named = texts.where("doc_id is not null")
+    packed = named.mapInArrow(
+        deal_windows(buckets, common_blocks(named, buckets)), "bucket int, " + ", ".join(f"{c} binary" for c in PACKED))
     repeats = packed.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, start int, windows int")
     spans = repeats.groupBy(F.col("doc_id").alias("repeated_in")).agg(F.array_sort(F.collect_set(
         F.struct("start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end")))).alias("spans"))

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlens.llm import bpe
@@ -16,7 +17,7 @@ from flightlens.llm.preference_chats import preference_examples
 from flightlens.llm.quality_votes import quality_scores
 from flightlens.llm.queries import word_vocabulary
 from flightlens.llm.repeated_lines import drop_repeated_lines
-from flightlens.llm.repeated_passages import drop_repeated_passages
+from flightlens.llm.repeated_passages import common_blocks, deal_windows, drop_repeated_passages
 from flightlens.llm.similar_documents import similar_documents
 from flightlens.llm.stages import connected
 from flightlens.llm.token_counts import read_pieces, token_counts
@@ -124,6 +125,16 @@ def test_a_common_phrase_removes_no_words_around_it(spark):
     assert tuple(found) == (30_000, 3_600_000, 0)
 
 
+def test_windows_of_a_common_phrase_are_spread_over_the_buckets(spark):
+    forty = "concat_ws(' ', transform(sequence(1, 40), i -> concat({}, i)))".format
+    before, phrase, after = forty("'a', id, '-'"), forty("'licence'"), forty("'b', id, '-'")
+    texts = spark.range(2_000).selectExpr("id as doc_id", f"concat_ws(' ', {before}, {phrase}, {after}) as text")
+    batch = pa.RecordBatch.from_pandas(texts.toPandas())
+    dealt = pa.Table.from_batches(deal_windows(16, common_blocks(texts, 16))(iter([batch])))
+    sizes = [len(w) // 8 for w in dealt["windows"].to_pylist()]
+    assert len(sizes) == 16 and sum(sizes) == 2_000 * 71 and max(sizes) < 1.2 * sum(sizes) / 16
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "r\nr\nr\nr\nr"), (4, "a\nb"), (5, None), (6, "b\nc\nd"),
             (7, "\n\n\n\n"), (None, "a\nb\nc"), (8, "q\n\n\n\n\nq")]
