@@ -8,8 +8,10 @@ used already become likelier in it.  There is one such model for each large grou
 of training texts, such as a language, and a text's probability is that of the
 mixture of all groups; to which of them the text itself belongs is not used.
 
-Words travel as packed lists, one for each batch of documents and slice of their
-hash range, so that every distinct word of a slice is counted and spelled once.
+Words travel as packed lists, one for each part of the documents and slice of their
+hash range, so that every distinct word of a slice is counted and spelled once.  The
+tokens stay with their part and get the words' scores there, so no task's load
+follows how often a word is used.
 """
 
 from __future__ import annotations
@@ -62,8 +64,15 @@ def split_list(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pc.not_equal(words, "")), np.where(empty, 0, sizes)
 
 
-def deal_words(count: int):
-    """Pack each part of the documents: by slice, its words, its tokens and how many each text has."""
+PACKED = "slice int, part long, words string, counts binary, tokens binary, sizes binary, ids binary"
+
+
+def deal_words(count: int, kinds: int):
+    """Pack each part of the documents: by slice, its distinct words and their training counts by group.
+
+    One more row, of slice -1, has the part's tokens as places in those words, slice
+    after slice, and how many each text has.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part_number = 0
         for batch in batches:
@@ -71,45 +80,25 @@ def deal_words(count: int):
                 words, token, row = lower_words(part["text"])
                 place = slices(words, count)
                 order = np.argsort(place, kind="stable")
-                first = np.searchsorted(place[order], np.arange(count + 1))
-                local = np.empty(len(words), np.int32)
-                local[order] = np.arange(len(words)) - first[place[order]]
-                words = words.take(pa.array(order))
-                by_slice = np.argsort(place[token].astype(np.uint16 if count < 1 << 16 else np.int32), kind="stable")
-                token, row = token[by_slice], row[by_slice]
-                cuts = np.searchsorted(place[token], np.arange(count + 1))
-                ids, learned = part["doc_id"].to_numpy().tobytes(), part["kind"].to_numpy().astype(np.int8)
-                name = (TaskContext.get().partitionId() << 32) + part_number
+                cuts = np.searchsorted(place[order], np.arange(count + 1))
+                rank = np.empty(len(words), np.int32)
+                rank[order] = np.arange(len(words))
+                words, token = words.take(pa.array(order)), rank[token]
+                learned = part["kind"].to_numpy()[row]
+                counts = np.array([np.bincount(token[learned == k], minlength=len(words)) for k in range(kinds)], np.int64)
+                sizes = np.bincount(row, minlength=len(part)).astype(np.int32)
+                runs = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                name, none = (TaskContext.get().partitionId() << 32) + part_number, [b""] * len(runs)
                 part_number += 1
-                out = []
-                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if b > a or not i:  # the first slice also names the documents
-                        out.append((i, name, " ".join(words[first[i]:first[i + 1]].to_pylist()), local[token[a:b]].tobytes(),
-                                    np.bincount(row[a:b], minlength=len(part)).astype(np.int32).tobytes(),
-                                    learned.tobytes(), b"" if i else ids))
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(PACKED.names, x)) for x in out], schema=PACKED)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([-1, *(i for i, _, _ in runs)], pa.int32()), pa.array([name] * (len(runs) + 1), pa.int64()),
+                     pa.array(["", *(" ".join(words[a:b].to_pylist()) for _, a, b in runs)], pa.string()),
+                     pa.array([b"", *(counts[:, a:b].tobytes() for _, a, b in runs)], pa.binary()),
+                     *(pa.array([x.tobytes(), *none], pa.binary()) for x in (token, sizes, part["doc_id"].to_numpy()))],
+                    ["slice", "part", "words", "counts", "tokens", "sizes", "ids"])
     return deal
 
 
-PACKED = pa.schema([("slice", pa.int32()), ("part", pa.int64()), ("words", pa.string()), ("tokens", pa.binary()),
-                    ("sizes", pa.binary()), ("learned", pa.binary()), ("ids", pa.binary())])
-
-
-def tokens_of(group: pa.Table, kinds: int) -> tuple[pa.Array, np.ndarray, list[np.ndarray], np.ndarray]:
-    """Distinct words of a slice; token words, tokens by text of each part, training counts by group and word."""
-    words, sizes = split_list(group["words"])
-    coded = words.dictionary_encode()
-    base = np.cumsum(sizes) - sizes
-    index = coded.indices.to_numpy()
-    token = [index[np.frombuffer(t, np.int32) + b] for t, b in zip(group["tokens"].to_pylist(), base)]
-    texts = [np.frombuffer(s, np.int32) for s in group["sizes"].to_pylist()]
-    learned = [np.repeat(np.frombuffer(l, np.int8), s) for l, s in zip(group["learned"].to_pylist(), texts)]
-    token, learned = np.concatenate(token), np.concatenate(learned)
-    counts = [np.bincount(token[learned == k], minlength=len(coded.dictionary)) for k in range(kinds)]
-    return coded.dictionary, token, texts, np.array(counts)
-
-
 def deal_counts(count: int):
     """Pack the words of training texts and their counts, by slice and group."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,41 +247,51 @@ def corpus_scores(documents: DataFrame, learned: str, texts: list[str], scores:
     prior = np.log(np.maximum(ends, 1e-300) / ends.sum()) if ends.sum() else np.zeros(kinds) - np.log(kinds)
 
     def score(group: pa.Table) -> pa.Table:
-        words, token, parts, known = tokens_of(group, kinds)
+        words, sizes = split_list(group["words"])
+        coded = words.dictionary_encode()
+        word, words = coded.indices.to_numpy(), coded.dictionary
+        counts = np.concatenate([np.frombuffer(c, np.int64).reshape(kinds, -1) for c in group["counts"].to_pylist()], axis=1)
+        known = np.array([np.bincount(word, c, minlength=len(words)) for c in counts])
         names, spellers = fitted.value
         spelled = np.concatenate([np.zeros((kinds, 0)), *(np.array([s.logs(x) for s in spellers])
                                                          for x in lattices(Pieces(names), words))], axis=1)
         share = np.maximum(known - discount[:, None], 0) / own_total[:, None]
         share += (rest * (1 - end_share))[:, None] * np.exp(np.maximum(spelled, -600))
-        sizes = np.concatenate(parts)
+        shares, seen = np.log(share).astype(np.float32), known.sum(axis=0).astype(np.int64)
+        cuts = np.cumsum([0, *sizes])
+        runs = [word[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table([group["slice"], group["part"], pa.array([shares[:, w].tobytes() for w in runs], pa.binary()),
+                         pa.array([seen[w].tobytes() for w in runs], pa.binary())], ["slice", "part", "shares", "seen"])
+
+    def add(group: pa.Table) -> pa.Table:
+        group = group.sort_by("slice")
+        token, sizes, ids = (np.frombuffer(group[c][0].as_py(), k)
+                             for c, k in (("tokens", np.int32), ("sizes", np.int32), ("ids", np.int64)))
+        shares = np.concatenate([np.frombuffer(x, np.float32).reshape(kinds, -1) for x in group["shares"].to_pylist()], axis=1)
+        seen = np.frombuffer(b"".join(group["seen"].to_pylist()), np.int64)
         ends_at, before = np.cumsum(sizes), occurrence(token, sizes)
-        seen = known.sum(axis=0)
-        cuts = np.cumsum([0, *map(len, parts)])
 
-        def by_text(values: np.ndarray, kind: type = np.float64) -> pa.Array:
+        def by_text(values: np.ndarray) -> np.ndarray:
             run = np.concatenate([[0.0], np.cumsum(values)])
-            sums = (run[ends_at] - run[ends_at - sizes]).astype(kind)
-            return pa.array([sums[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-
-        logs = [by_text(np.log(HABIT * s[token] + before), np.float32).to_pylist() for s in share]
-        return pa.table([group["part"], group["ids"], by_text(np.ones(len(token)), np.int32), by_text(np.log10(seen + 0.5)[token]),
-                         by_text((seen > 0)[token], np.int32), pa.array([b"".join(x) for x in zip(*logs)], pa.binary())],
-                        ["part", "ids", "n", "base", "known", "logs"])
+            return run[ends_at] - run[ends_at - sizes]
 
-    def add(group: pa.Table) -> pa.Table:
-        sums = {c: np.sum([np.frombuffer(x, k) for x in group[c].to_pylist()], axis=0, dtype=np.float64)
-                for c, k in (("n", np.int32), ("base", np.float64), ("known", np.int32), ("logs", np.float32))}
-        n = sums["n"].astype(np.int64) + 1
+        n = sizes.astype(np.int64) + 1
         used_up = np.concatenate([[0.0], np.cumsum(np.log(HABIT + np.arange(n.max())))])[n]
         end = np.log(HABIT * (np.maximum(ends - discount, 0) / own_total + rest * end_share)) + prior
-        logs = sums["logs"].reshape(kinds, -1) + end[:, None] - used_up
+        logs = np.array([by_text(np.log(HABIT * s[token] + before)) for s in np.exp(shares.astype(np.float64))])
+        logs += end[:, None] - used_up
         top = logs.max(axis=0)
         return pa.table({
-            "doc_id": np.frombuffer(b"".join(group["ids"].to_pylist()), np.int64), "n_tokens": n,
-            "n_known": sums["known"].astype(np.int64) + bool(ends.sum()), "train_tokens": np.full(len(n), total, np.int64),
-            "base_score": sums["base"] + np.log10(ends.sum() + 0.5) - n * np.log10(total + 0.5 * (vocabulary + 1)),
+            "doc_id": ids, "n_tokens": n, "n_known": by_text((seen > 0)[token]).astype(np.int64) + bool(ends.sum()),
+            "train_tokens": np.full(len(n), total, np.int64),
+            "base_score": by_text(np.log10(seen + 0.5)[token]) + np.log10(ends.sum() + 0.5) - n * np.log10(total + 0.5 * (vocabulary + 1)),
             "score": (top + np.log(np.exp(logs - top).sum(axis=0))) / np.log(10)})
 
-    packed = rows.mapInArrow(deal_words(count), "slice int, part long, words string, tokens binary, sizes binary, learned binary, ids binary")
-    return (packed.groupBy("slice").applyInArrow(score, "part long, ids binary, n binary, base binary, known binary, logs binary")
+    # Both branches must see the same parts, so these are written once.
+    packed = staged(rows.mapInArrow(deal_words(count, kinds), PACKED), "text-words")
+    scored = (packed.where("slice >= 0").select("slice", "part", "words", "counts")
+              .groupBy("slice").applyInArrow(score, "slice int, part long, shares binary, seen binary"))
+    tokens_by_part = packed.where("slice = -1").select("slice", "part", "tokens", "sizes", "ids")
+    return (tokens_by_part.unionByName(scored, allowMissingColumns=True)
+            .selectExpr("slice", "part", "tokens", "sizes", "ids", "coalesce(shares, X'') as shares", "coalesce(seen, X'') as seen")
             .groupBy("part").applyInArrow(add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

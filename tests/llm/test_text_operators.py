@@ -22,7 +22,7 @@ from flightlens.llm.similar_documents import similar_documents
 from flightlens.llm.stages import connected
 from flightlens.llm.token_counts import read_pieces, token_counts
 from flightlens.llm.vector_search import nearest_vectors
-from flightlens.llm.word_scores import corpus_scores
+from flightlens.llm.word_scores import PACKED, corpus_scores, deal_words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -205,6 +205,15 @@ def test_word_scores_are_probabilities_learned_from_training_rows(documents, tex
     assert sum(10 ** found[i]["score"] for i, w in enumerate(words) if len(w) == 2) < 1
 
 
+def test_a_slice_of_words_does_not_grow_with_their_use(spark):
+    def largest(times):
+        texts = spark.range(1).selectExpr("id as doc_id", f"repeat('the ward of the ', {times}) as text", "0 as kind")
+        sent = texts.mapInArrow(deal_words(4, 1), PACKED).where("slice >= 0")
+        return sent.selectExpr("max(length(words) + length(counts) + length(tokens) + length(sizes))").first()[0]
+
+    assert largest(1) == largest(50_000)
+
+
 def test_quality_votes_follow_the_shape_of_words(spark):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(f"{w.upper()}!!" for w in prose(i, 60).split(" ")), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
