@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already holds, word for word.
 
-Documents are parsed against reference blocks.  A block is a run of 25 words that
-the content itself selects: of all such runs within a 50-word window, the one with
-the smallest hash.  Wherever a window occurs, it selects the same block, so equal
-windows of all documents meet at their block.  There a factor is grown from the
-block in both directions, window by window, as long as an earlier document has the
-same words; factors of 50 words or more are the passages to remove.
+Every window of 50 words is hashed, and those that a document with a smaller id has
+too are removed; longer passages are runs of such windows.  To bring equal windows
+together, each is sent to the bucket of a block: a run of 25 words that the content
+itself selects, of all such runs within the window the one with the smallest hash.
+Neighbouring windows mostly select the same block, so they travel as one run.  Windows
+of very common blocks are spread by their own hashes instead.
 """
 
 from __future__ import annotations
