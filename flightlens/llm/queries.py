@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightlens.llm import bpe
 from flightlens.llm.contamination import contamination
+from flightlens.llm.exact_search import largest_products
 from flightlens.llm.quality_votes import labelled_texts, quality_scores
 from flightlens.llm.repeated_lines import drop_repeated_lines
 from flightlens.llm.repeated_passages import drop_repeated_passages
@@ -75,6 +76,11 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_vectors(table(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
 
 
+def embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one, exactly."""
+    return largest_products(table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
 def document_word_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of each document under a language model; every fifth document is held out."""
     texts, scores = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
