@@ -7,6 +7,7 @@ from flightlens.functions.fields import (
     nan_to_null,
     parse_decimal,
     parse_iso_date,
+    plain_number,
     split_unquoted,
     trim_controls,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "nan_to_null",
     "parse_decimal",
     "parse_iso_date",
+    "plain_number",
     "split_unquoted",
     "trim_controls",
     "trip_key",

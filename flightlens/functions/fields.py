@@ -71,6 +71,17 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """A DOUBLE as plain digits: no exponent, and no fraction when it is whole.
+
+    NaN, the infinities and values of more than 38 digits keep Spark's own text.
+    """
+    c = _col(c)
+    digits = F.rtrim(F.rtrim(c.try_cast("decimal(38, 18)").cast("string"), F.lit("0")), F.lit("."))
+    return F.coalesce(F.when(c == F.rint(c), c.try_cast("decimal(38, 0)").cast("string")).otherwise(digits),
+                      c.cast("string"))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL so that it never counts as a known delay."""
     c = _col(c)

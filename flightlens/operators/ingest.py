@@ -40,6 +40,7 @@ def parsed_columns(line: Column, positions: dict[str, int] | None = None,
     """Typed columns parsed from a raw line, plus ``malformed``.
 
     ``fields`` is the line already split; without it, every comma splits.
+    ``positions`` moves fields, or names further ones to be kept as text.
 
     A line is malformed when it has fewer than 14 fields, or when the date
     or one of the three delays is present but unusable.
@@ -57,6 +58,7 @@ def parsed_columns(line: Column, positions: dict[str, int] | None = None,
         "leg_delay": parse_decimal(raw["leg_delay"]),
         "arr_delay": parse_decimal(raw["arr_delay"]),
     }
+    out |= {name: value for name, value in raw.items() if name not in out}
     unusable = F.lit(False)
     for name in ("flight_date", "dep_delay", "leg_delay", "arr_delay"):
         unusable = unusable | (raw[name].isNotNull() & out[name].isNull())
@@ -89,10 +91,15 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 def flagged_latest_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREFIX,
                          positions: dict[str, int] | None = None) -> DataFrame:
-    """Latest copy of each line with ``is_header``, parsed columns and raw text."""
-    latest = latest_lines(lines)
+    """Latest copy of each line with ``is_header``, parsed columns and, if malformed, raw text.
+
+    Lines are parsed before copies are compared, so the shuffle moves typed columns
+    and the text of malformed lines only.
+    """
     header = is_header("line", header_prefix) if header_prefix else F.lit(False)
-    return _with_parsed(latest.withColumn("is_header", header), positions)
+    parsed = _with_parsed(lines.withColumn("is_header", header), positions)
+    bad = ~F.col("is_header") & F.col("malformed")
+    return latest_lines(parsed.withColumn("line", F.when(bad, F.col("line"))))
 
 
 def ingest_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREFIX,

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens import schemas
 from flightlens.functions import is_header
@@ -38,6 +39,13 @@ from flightlens.sources.text import read_lines, write_key_values
 log = logging.getLogger(__name__)
 
 
+INGEST_COLUMNS = ["src_file", "line_no", *PARSED_COLUMNS]
+
+# Rows as an ingest writes them: flights with their kind, and the raw text of malformed lines.
+INGESTED = T.StructType([*schemas.PARSED_LINES, *schemas.FLIGHT_LINES[2:],
+                         T.StructField("kind", T.StringType())])
+
+
 @dataclass
 class IngestResult:
     flights_path: str
@@ -56,40 +64,39 @@ def ingest_lines(lines: DataFrame, out_dir: str,
                  header_prefix: str = HEADER_PREFIX) -> IngestResult:
     """Ingest raw lines into a typed flight table plus a quarantine table.
 
-    Writes ``flights`` (one row per (src_file, line_no), latest delivery,
-    headers dropped), ``quarantine`` (malformed lines with their raw text)
-    and ``counts`` (lines read, repeats dropped, headers dropped, malformed).
-    Lines are keyed and parsed once, into ``latest``: the typed columns of every
-    line, with the raw text of malformed ones only.  The outputs are cut from it.
+    Writes ``flights`` (one row per (src_file, line_no), latest delivery),
+    ``quarantine`` (malformed lines with their raw text) and ``counts`` (lines
+    read, repeats dropped, headers dropped, malformed).  The typed rows are
+    written once, with headers and malformed lines in partitions of their own:
+    ``read_ingested`` passes over the headers, and the quarantine table is cut
+    from the malformed ones.
     """
     spark = lines.sparkSession
-    latest_path = f"{out_dir}/latest"
-    bad = ~F.col("is_header") & F.col("malformed")
-    (flagged_latest_lines(lines, header_prefix)
-     .select("src_file", "line_no", *PARSED_COLUMNS, "is_header",
-             F.when(bad, F.col("landed_at")).alias("landed_at"), F.when(bad, F.col("line")).alias("line"))
-     .write.mode("errorifexists").parquet(latest_path))
-    latest = spark.read.parquet(latest_path)
     flights_path = f"{out_dir}/flights"
     quarantine_path = f"{out_dir}/quarantine"
-    latest.where(~F.col("is_header")).select("src_file", "line_no", *PARSED_COLUMNS) \
-        .write.mode("errorifexists").parquet(flights_path)
-    latest.where(bad).select("src_file", "line_no", "landed_at", "line") \
+    kind = F.when(F.col("is_header"), "header").when(F.col("malformed"), "malformed").otherwise("flight")
+    (flagged_latest_lines(lines, header_prefix)
+     .select("src_file", "line_no", *PARSED_COLUMNS, F.when(F.col("line").isNotNull(), F.col("landed_at")).alias("landed_at"),
+             "line", kind.alias("kind"))
+     .write.mode("errorifexists").partitionBy("kind").parquet(flights_path))
+    latest = spark.read.schema(INGESTED).parquet(flights_path)
+    latest.where("kind = 'malformed'").select("src_file", "line_no", "landed_at", "line") \
         .write.mode("errorifexists").parquet(quarantine_path)
     # A row count of the raw input needs no data pages when it is Parquet.
     read = lines.count()
     counts = latest.agg(
         F.lit(read).cast("long").alias("lines_read"),
         (F.lit(read) - F.count(F.lit(1))).cast("long").alias("repeats_dropped"),
-        F.count_if("is_header").alias("headers_dropped"),
-        F.count_if(bad).alias("malformed"))
+        F.count_if(F.col("kind") == "header").alias("headers_dropped"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"))
     result = _write_counts(spark, counts, f"{out_dir}/counts")
     log.info("ingested %s: %s", out_dir, result)
     return IngestResult(flights_path, quarantine_path, result)
 
 
 def read_ingested(spark: SparkSession, result: IngestResult) -> DataFrame:
-    return spark.read.schema(schemas.PARSED_LINES).parquet(result.flights_path)
+    """The typed flights of an ingest, without headers."""
+    return spark.read.schema(INGESTED).parquet(result.flights_path).where("kind <> 'header'").select(*INGEST_COLUMNS)
 
 
 def _missing_count(flights: DataFrame, cond: Column, name: str, out_dir: str) -> dict[str, int]:
@@ -109,8 +116,6 @@ def _ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return read_ingested(spark, result)
 
 
-INGEST_COLUMNS = ["src_file", "line_no", *PARSED_COLUMNS]
-
 # Reference SQL over the ingested lines, exposed as a ``flights`` CTE.
 _LINE_FLIGHTS_CTE = INGEST_CTE + ",\nflights AS (SELECT * FROM ingested)"
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions import plain_number
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file, folder or glob of text read as one row per line (``line``)."""
@@ -13,9 +15,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def key_value_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
     """``key<TAB>value`` text lines, numbers written in plain digits."""
-    k = F.col(key) if isinstance(key, str) else key
-    v = F.col(value) if isinstance(value, str) else value
-    return df.select(F.concat_ws("\t", k.cast("string"), v.cast("string")).alias("value"))
+    pair = df.select(F.col(key) if isinstance(key, str) else key, F.col(value) if isinstance(value, str) else value).toDF("key", "value")
+    texts = [plain_number(name) if kind in ("double", "float") else F.col(name).cast("string") for name, kind in pair.dtypes]
+    return pair.select(F.concat_ws("\t", *texts).alias("value"))
 
 
 def write_key_values(df: DataFrame, path: str, key: str | Column, value: str | Column,

@@ -59,6 +59,15 @@ def test_key_value_roundtrip_splits_at_first_tab(spark):
     assert got == [("A", "B\tx\ty"), ("ORD", "10")]
 
 
+def test_numbers_are_written_in_plain_digits(spark):
+    values = [123456789.0, 1.23456789012e10, 0.1, 12345678.25, 0.00001, -3.0, 0.0, 1e25, 1e-30, None, float("nan")]
+    df = spark.createDataFrame([(f"k{i:02}", v) for i, v in enumerate(values)], "k string, v double")
+    path = write_key_values(df, new_output_path(spark, "kv"), "k", "v", order_by=["k"], single_file=True)
+    written = [r.value for r in read_key_values(spark, path).orderBy("key").collect()]
+    assert written == ["123456789", "12345678901.2", "0.1", "12345678.25", "0.00001", "-3", "0",
+                       "10000000000000000000000000", "0", None, "NaN"]
+
+
 def test_key_value_write_refuses_existing_folder(spark):
     df = spark.createDataFrame([("ORD", 1)], "k string, v long")
     path = write_key_values(df, new_output_path(spark, "kv"), "k", "v")
