@@ -93,13 +93,12 @@ def flagged_latest_lines(lines: DataFrame, header_prefix: str | None = HEADER_PR
                          positions: dict[str, int] | None = None) -> DataFrame:
     """Latest copy of each line with ``is_header``, parsed columns and, if malformed, raw text.
 
-    Lines are parsed before copies are compared, so the shuffle moves typed columns
-    and the text of malformed lines only.
+    Lines are parsed after copies are dropped: by then they are spread over all tasks,
+    even if a delivery came as one unsplittable file.
     """
     header = is_header("line", header_prefix) if header_prefix else F.lit(False)
-    parsed = _with_parsed(lines.withColumn("is_header", header), positions)
-    bad = ~F.col("is_header") & F.col("malformed")
-    return latest_lines(parsed.withColumn("line", F.when(bad, F.col("line"))))
+    parsed = _with_parsed(latest_lines(lines).withColumn("is_header", header), positions)
+    return parsed.withColumn("line", F.when(~F.col("is_header") & F.col("malformed"), F.col("line")))
 
 
 def ingest_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREFIX,
