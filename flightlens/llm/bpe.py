@@ -137,22 +137,31 @@ class WordVocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
 
 
-def with_vocabulary(table: DataFrame, source: str, column: str, method: str, result: str, kind: str) -> DataFrame:
-    """Append ``result``, made by a vocabulary's ``method`` from ``column``, to ``table``."""
+def with_vocabulary(table: DataFrame, source: str, column: str, steps: dict[str, str], drop: bool = False) -> DataFrame:
+    """Append one column for each of ``steps``, the vocabulary's methods by result name.
+
+    The first step takes ``column``, each further one the result before it, all in one
+    Python worker with one copy of the vocabulary.  ``drop`` leaves ``column`` out.
+    """
     # A vocabulary is a file of a few megabytes, whatever the size of the corpus.
     shared = table.sparkSession.sparkContext.broadcast(source)
-    names = [c for c in table.columns if c != result]
+    names = [c for c in table.columns if c not in steps and not (drop and c == column)]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = WordVocabulary(shared.value)
         for batch in batches:
             for part in byte_slices(batch, column):
-                made = getattr(vocabulary, method)(part[column])
-                yield pa.RecordBatch.from_arrays([part[n] for n in names] + [made], [*names, result])
+                made = [part[column]]
+                for method in steps.values():
+                    made.append(getattr(vocabulary, method)(made[-1]))
+                yield pa.RecordBatch.from_arrays([part[n] for n in names] + made[1:], [*names, *steps])
 
-    table = table.select(*(F.col(f"`{n}`") for n in names))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
-    return table.mapInArrow(apply, f"{fields}, `{result}` {kind}")
+    # A column that is read but not kept travels last.
+    source_columns = [*names, *({column} - set(names))]
+    table = table.select(*(F.col(f"`{n}`") for n in source_columns))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema if f.name in names]
+    kinds = {"encode": "array<int>", "decode": "string"}
+    return table.mapInArrow(apply, ", ".join(fields + [f"`{result}` {kinds[method]}" for result, method in steps.items()]))
 
 
 def encode(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -163,9 +172,17 @@ def encode(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFra
     or blank text has an empty list.  A column already called ``tokens`` is
     replaced; all others stay.
     """
-    return with_vocabulary(documents, vocabulary, text, "encode", "tokens", "array<int>")
+    return with_vocabulary(documents, vocabulary, text, {"tokens": "encode"})
 
 
 def decode(encoded: DataFrame, vocabulary: str, tokens: str = "tokens") -> DataFrame:
     """Append ``decoded``, the text of the token ids in ``tokens``, to ``encoded``."""
-    return with_vocabulary(encoded, vocabulary, tokens, "decode", "decoded", "string")
+    return with_vocabulary(encoded, vocabulary, tokens, {"decoded": "decode"})
+
+
+def round_trip(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """``documents`` with ``tokens`` and ``decoded`` as :func:`encode` and :func:`decode` make them, in one pass.
+
+    The encoded text itself is left out.
+    """
+    return with_vocabulary(documents, vocabulary, text, {"tokens": "encode", "decoded": "decode"}, drop=True)

@@ -8,13 +8,15 @@ could not beat the last of its results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from flightlens.llm.vector_blocks import ROWS, best_in_blocks, matrix, usable_vectors
 
-ROWS = 1 << 16  # vectors, or queries, that one task holds
 START = 8  # places of each list read at first; twice as many follow each time
-RESULT = "query_id long, vec_id long, score long"
 
 
 class SortedLists:
@@ -49,10 +51,6 @@ class SortedLists:
         return self.ids[best], scores
 
 
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-
-
 def largest_products(vectors: DataFrame, is_query: str, count: int = 5, scale: int = 256, rows: int = ROWS) -> DataFrame:
     """The ``count`` rows with the largest inner product for each row where ``is_query`` holds.
 
@@ -63,35 +61,13 @@ def largest_products(vectors: DataFrame, is_query: str, count: int = 5, scale: i
     non-finite component, and rows without ``vec_id``, take no part.  Of rows that share
     a ``vec_id``, only the one with the greatest vector does.  Fewer vectors than
     ``count`` give fewer results, and an empty table none.
-
-    Queries and vectors are dealt into blocks of about ``rows``; each block of queries
-    meets each block of vectors in a task of its own, which returns ``count`` rows a query.
     """
-    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
-    usable = (vectors.where("vec_id is not null").where(finite)
-              .select(F.col("vec_id").cast("long"), F.expr(f"transform(embedding, x -> floor({scale} * double(x)))").alias("vector"))
-              .groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    queries = usable.where(is_query)
-    size, asked = usable.agg(F.count("*"), F.count_if(F.expr(is_query))).first()
-    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-size // rows))
-    groups = max(1, -(-asked // rows))
-
-    def blocks(table: DataFrame, own: str, number: int, other: str, others: int) -> DataFrame:
-        return table.select(F.expr(f"pmod(xxhash64(vec_id), {number})").cast("int").alias(own),
-                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other), "vec_id", "vector")
+    usable = usable_vectors(vectors, lambda x: F.floor(x.cast("double") * scale))
+    sizes = usable.agg(F.count_if(F.expr(is_query)), F.count("*")).first()
 
-    def search(asked: pa.Table, members: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 3]
-        if len(asked) and len(members):
-            lists = SortedLists(members["vec_id"].to_numpy(), matrix(members["vector"]))
-            for query_id, query in zip(asked["vec_id"].to_pylist(), matrix(asked["vector"])):
-                ids, scores = lists.search(query_id, query, count)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    def search(asked: pa.Table, members: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        lists = SortedLists(members["vec_id"].to_numpy(), matrix(members["vector"]))
+        for query_id, query in zip(asked["vec_id"].to_pylist(), matrix(asked["vector"])):
+            yield query_id, *lists.search(query_id, query, count)
 
-    met = (blocks(queries, "query_block", groups, "block", parts).groupBy("query_block", "block")
-           .cogroup(blocks(usable, "block", parts, "query_block", groups).groupBy("query_block", "block"))
-           .applyInArrow(search, RESULT))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    return best_in_blocks(usable.where(is_query), usable, search, sizes, count, "long", rows)

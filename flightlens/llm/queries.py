@@ -33,10 +33,8 @@ def word_vocabulary(folder: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length and digests of each document's tokens and of their decoded text."""
-    source = word_vocabulary()
-    encoded = bpe.encode(table(spark, base_dir, "documents").select("doc_id", "text"), source)
-    decoded = bpe.decode(encoded.select("doc_id", "tokens"), source)
-    return decoded.select(
+    found = bpe.round_trip(table(spark, base_dir, "documents").select("doc_id", "text"), word_vocabulary())
+    return found.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

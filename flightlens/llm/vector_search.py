@@ -8,175 +8,169 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from flightlens.llm.vector_blocks import best_in_blocks, matrix, usable_vectors
 
 # Vectors without clusters need a share of the leaves, not a number of them, for the same recall.
-TREES = 8
-LEAF = 512
-SHARE = 0.15
+TREES = 64
+LEAF = 128
+SHARE = 0.01
+FEWEST = 8  # leaves that a query looks into besides its share, for tables with few leaves
 SAMPLE = 20_000
 
 
 @dataclass
-class Tree:
-    """Split planes by node; a child below zero is leaf number ``-1 - child``."""
+class Forest:
+    """Split planes of all trees, with nodes and leaves numbered throughout; a child below zero is leaf ``-1 - child``."""
 
     planes: np.ndarray
     offsets: np.ndarray
     children: np.ndarray
+    roots: list[int]
+    leaves: int
+
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        """How far each point lies beyond each plane."""
+        return points.astype(np.float32) @ self.planes.T - self.offsets
+
+
+def grow(points: np.ndarray, trees: int, leaf: int, seed: int) -> Forest:
+    """Split ``points`` between two random ones of them until ``leaf`` or fewer are left, once for each tree."""
+    planes, offsets, children, roots, leaves = [], [], [], [], 0
+    points = points.astype(np.float32)
+    for tree in range(trees):
+        random = np.random.default_rng([seed, tree])
+        waiting = [(np.arange(len(points)), None, 0)]
+        while waiting:
+            rows, parent, side = waiting.pop()
+            node = None
+            if len(rows) > leaf:
+                a, b = points[random.choice(rows, 2, replace=False)]
+                plane = (a - b) / max(np.linalg.norm(a - b), 1e-30)
+                along = points[rows] @ plane
+                offset = np.median(along)
+                right = along > offset
+                if right.any():
+                    node = len(planes)
+                    planes.append(plane)
+                    offsets.append(offset)
+                    children.append([0, 0])
+                    waiting += [(rows[~right], node, 0), (rows[right], node, 1)]
+            if node is None:
+                leaves += 1
+                node = -leaves
+            if parent is None:
+                roots.append(node)
+            else:
+                children[parent][side] = node
+    return Forest(np.array(planes, np.float32).reshape(-1, points.shape[1]), np.array(offsets, np.float32),
+                  np.array(children, np.int64).reshape(-1, 2), roots, leaves)
+
+
+def leaves_of(forest: Forest, points: np.ndarray) -> np.ndarray:
+    """The leaf that each point falls into, with one row for each tree."""
+    found = np.empty((len(forest.roots), len(points)), np.int64)
+    ends = [root for root in forest.roots if root >= 0][1:] + [len(forest.planes)]
+    for tree, root in enumerate(forest.roots):
+        node = np.full(len(points), root)
+        if root >= 0:
+            end = ends[sum(r >= 0 for r in forest.roots[:tree])]
+            right = points.astype(np.float32) @ forest.planes[root:end].T > forest.offsets[root:end]
+            while (inner := np.flatnonzero(node >= 0)).size:
+                node[inner] = forest.children[node[inner], right[inner, node[inner] - root].astype(int)]
+        found[tree] = -1 - node
+    return found
 
 
-def grow(points: np.ndarray, leaf: int, random: np.random.Generator) -> Tree:
-    """Split ``points`` between two random ones of them until ``leaf`` or fewer are left."""
-    planes, offsets, children, leaves = [], [], [], 0
-    waiting = [(np.arange(len(points)), None, 0)]
-    while waiting:
-        rows, parent, side = waiting.pop()
-        node = None
-        if len(rows) > leaf:
-            a, b = points[random.choice(rows, 2, replace=False)]
-            plane = a - b
-            along = points[rows] @ plane
-            offset = float(np.median(along))
-            right = along > offset
-            if right.any() and not right.all():
-                node = len(planes)
-                planes.append(plane / np.linalg.norm(plane))
-                offsets.append(offset / np.linalg.norm(plane))
-                children.append([0, 0])
-                waiting += [(rows[~right], node, 0), (rows[right], node, 1)]
-        if node is None:
-            leaves += 1
-            node = -leaves
-        if parent is not None:
-            children[parent][side] = node
-    width = points.shape[1]
-    return Tree(np.array(planes).reshape(-1, width), np.array(offsets), np.array(children, np.int64).reshape(-1, 2))
-
-
-def leaf_of(tree: Tree, points: np.ndarray) -> np.ndarray:
-    """The leaf that each point falls into."""
-    node = np.full(len(points), 0 if len(tree.planes) else -1)
-    while (inner := np.flatnonzero(node >= 0)).size:
-        at = node[inner]
-        right = np.einsum("ij,ij->i", points[inner], tree.planes[at]) > tree.offsets[at]
-        node[inner] = tree.children[at, right.astype(int)]
-    return -1 - node
-
-
-def nearest_leaves(forest: list[Tree], point: np.ndarray, count: int) -> list[tuple[int, int]]:
+def nearest_leaves(forest: Forest, margins: list[float], count: int) -> list[int]:
     """The ``count`` most promising leaves of all trees, from one queue ordered by distance to the splits."""
-    margins = [(t.planes @ point - t.offsets).tolist() for t in forest]
-    queue = [(0.0, i, 0 if len(t.planes) else -1) for i, t in enumerate(forest)]
-    found = []
+    queue = [(0.0, root) for root in forest.roots]
+    children, found = forest.children, []
     while queue and len(found) < count:
-        off, tree, node = heapq.heappop(queue)
+        off, node = heapq.heappop(queue)
         while node >= 0:
-            margin = margins[tree][node]
+            margin = margins[node]
             near = int(margin > 0)
-            heapq.heappush(queue, (max(off, abs(margin)), tree, int(forest[tree].children[node, 1 - near])))
-            node = int(forest[tree].children[node, near])
-        found.append((tree, -1 - node))
+            heapq.heappush(queue, (max(off, abs(margin)), int(children[node, 1 - near])))
+            node = int(children[node, near])
+        found.append(-1 - node)
     return found
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+class Leaves:
+    """Some vectors, listed by the leaf that they fall into, for all trees of a forest."""
+
+    def __init__(self, forest: Forest, ids: np.ndarray, vectors: np.ndarray, longest: float):
+        self.ids, self.vectors = ids, vectors
+        leaf = leaves_of(forest, lifted(vectors, longest)).ravel()
+        self.members = (np.argsort(leaf, kind="stable") % len(ids)).astype(np.int32)
+        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=forest.leaves))])
 
+    def search(self, query_id: int, query: np.ndarray, leaves: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``count`` best vectors in some leaves, but the query's own."""
+        met = np.zeros(len(self.ids), bool)
+        for start, end in zip(self.cuts[leaves].tolist(), self.cuts[leaves + 1].tolist()):
+            met[self.members[start:end]] = True
+        near = np.flatnonzero(met & (self.ids != query_id))
+        if len(near) > count:
+            # The product picks the rows; row sums then give equal vectors equal scores in any task.
+            rough = self.vectors[near] @ query
+            near = near[rough >= np.partition(rough, -count)[-count] - 1e-9 * np.abs(rough).max()]
+        scores = (self.vectors[near] * query).sum(axis=1)
+        best = np.lexsort((self.ids[near], -scores))[:count]
+        return self.ids[near[best]], scores[best]
 
-def products(points: np.ndarray, vectors: np.ndarray, rows: int = 1024) -> Iterator[np.ndarray]:
-    """The inner products of each point with all ``vectors``, computed block by block."""
-    for i in range(0, len(points), rows):
-        yield from points[i:i + rows] @ vectors.T
 
+def lifted(points: np.ndarray, longest: float) -> np.ndarray:
+    """Scale vectors to length 1 at most and add the component that makes it exactly 1.
 
-def rerank(neighbours: int):
-    """Exact scores of a leaf's queries against its vectors; the best of each query."""
-    def rank(queries: pa.Table, members: pa.Table) -> pa.Table:
-        out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        if len(queries) and len(members):
-            ids, vectors = members["vec_id"].to_numpy(), matrix(members["vector"].combine_chunks())
-            points = matrix(queries["vector"].combine_chunks())
-            keep = min(neighbours + 1, len(ids))
-            for query, vector, rough in zip(queries["query_id"].to_pylist(), points, products(points, vectors)):
-                # The products pick the rows; row sums then give equal vectors equal scores in any leaf.
-                near = np.flatnonzero(rough >= np.partition(rough, -keep)[-keep] - 1e-9 * np.abs(rough).max())
-                scores = (vectors[near] * vector).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))
-                best = best[ids[near[best]] != query][:neighbours]
-                for column, values in zip(out, (np.full(len(best), query), ids[near[best]], scores[best])):
-                    column.append(values)
-        return pa.table([pa.array(np.concatenate(c)) for c in out], ["query_id", "vec_id", "score"])
-    return rank
+    Among such points, the largest inner product with a query is the smallest angle.
+    """
+    points = points / longest
+    return np.hstack([points, np.sqrt(np.maximum(0, 1 - (points ** 2).sum(axis=1, keepdims=True)))])
 
 
-def nearest_vectors(vectors: DataFrame, is_query: str, neighbours: int = 20, trees: int = TREES,
+def nearest_vectors(vectors: DataFrame, is_query: str, neighbours: int = 20, trees: int = TREES, leaf: int = LEAF,
                     share: float = SHARE, sample: int = SAMPLE, seed: int = 7) -> DataFrame:
     """The ``neighbours`` rows with the largest inner product for each row where ``is_query`` holds.
 
     Reads ``vec_id`` and ``embedding`` (arrays of one length).  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, ties by smaller ``vec_id``; a row is no
     neighbour of itself.  Split planes are fitted on at most ``sample`` vectors, but
-    every vector is in every tree.  Vectors that are null, zero, or hold a null or
-    non-finite component take no part.  Of a vector that many rows share, only the
-    ``neighbours + 1`` smallest ids can ever be among the nearest, so only they are
-    indexed.  A query looks into ``share`` of all leaves, the most promising first.  Returns no rows if there is nothing to compare.
+    every vector is in every tree.  A query looks into ``share`` of all leaves and a few
+    more, the most promising first, and scores each vector there once.  Vectors that are null, zero, or
+    hold a null or non-finite component take no part.  Of rows that share a ``vec_id``,
+    only the one with the greatest vector does.  Returns no rows if there is nothing to
+    compare.
     """
     spark = vectors.sparkSession
-    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
-    usable = (vectors.select(F.col("vec_id").cast("long"), "embedding")
-              .where("vec_id is not null").where(finite).where("exists(embedding, x -> x <> 0)")
-              .select("vec_id", F.col("embedding").alias("vector")))
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    indexed = usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
-    norm = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
-    count, longest = indexed.agg(F.count("*"), F.max(norm)).first()
-    kind = usable.schema["vector"].dataType.simpleString()
-    result = "query_id long, vec_id long, score double"
-    if not count:
+    usable = usable_vectors(vectors, lambda x: x.cast("double")).where("exists(vector, x -> x <> 0)")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    *sizes, longest = usable.agg(F.count_if(F.expr(is_query)), F.count("*"), F.max(norm)).first()
+    if not sizes[1]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    rows = indexed.orderBy(F.xxhash64("vec_id")).limit(sample).select("vector").toPandas()["vector"]
+    rows = usable.orderBy(F.xxhash64("vec_id")).limit(sample).select("vector").toPandas()["vector"]
     points = lifted(np.stack(rows.to_numpy()), longest)
-    leaf = max(4, LEAF * len(points) // count)
-    forest = [grow(points, leaf, np.random.default_rng([seed, i])) for i in range(trees)]
-    leaves = int(np.ceil(share * sum(len(t.planes) + 1 for t in forest)))
+    forest = grow(points, trees, leaf, seed)
+    visited = min(forest.leaves, FEWEST + int(share * forest.leaves))
     # Trees follow the size of the sample, not that of the table.
     shared = spark.sparkContext.broadcast(forest)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = lifted(matrix(batch["vector"]), longest)
-            for i, tree in enumerate(shared.value):
-                found = pa.array(leaf_of(tree, points), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), i), pa.int32()), found, batch["vec_id"], batch["vector"]],
-                    ["tree", "leaf", "vec_id", "vector"])
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = matrix(batch["vector"])
             points = np.hstack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros((len(points), 1))])
-            found = [nearest_leaves(shared.value, p, leaves) for p in points]
-            row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            tree, leaf_ = np.array([x for f in found for x in f], np.int32).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tree), pa.array(leaf_), batch["vec_id"].take(row), batch["vector"].take(row)],
-                ["tree", "leaf", "query_id", "vector"])
-
-    members = indexed.mapInArrow(place, f"tree int, leaf int, vec_id long, vector {kind}")
-    queries = usable.where(is_query).distinct().mapInArrow(route, f"tree int, leaf int, query_id long, vector {kind}")
-    found = (queries.groupBy("tree", "leaf").cogroup(members.groupBy("tree", "leaf"))
-             .applyInArrow(rerank(neighbours), result).distinct())
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
-
-
-def lifted(points: np.ndarray, longest: float) -> np.ndarray:
-    """Scale vectors to length 1 at most and add the component that makes it exactly 1.
-
-    Among such points, the largest inner product with a query is the smallest angle.
-    """
-    points = points / longest
-    return np.hstack([points, np.sqrt(np.maximum(0, 1 - (points ** 2).sum(axis=1, keepdims=True)))])
+            leaves = [nearest_leaves(shared.value, margins.tolist(), visited)
+                      for start in range(0, len(points), 256) for margins in shared.value.margins(points[start:start + 256])]
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], pa.array(leaves, pa.list_(pa.int32()))],
+                                             ["vec_id", "vector", "leaves"])
+
+    def search(asked: pa.Table, members: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        index = Leaves(shared.value, members["vec_id"].to_numpy(), matrix(members["vector"]), longest)
+        for query_id, query, leaves in zip(asked["vec_id"].to_pylist(), matrix(asked["vector"]), matrix(asked["leaves"])):
+            yield query_id, *index.search(query_id, query, leaves, neighbours)
+
+    queries = usable.where(is_query).mapInArrow(route, "vec_id long, vector array<double>, leaves array<int>")
+    return best_in_blocks(queries, usable, search, sizes, neighbours, "double")

@@ -14,7 +14,7 @@ import pytest
 from flightlens.llm import bpe
 from flightlens.llm.contamination import contamination
 from flightlens.llm.preference_chats import preference_examples
-from flightlens.llm.quality_votes import quality_scores
+from flightlens.llm.quality_votes import main_axes, quality_scores, term_counts, weighted
 from flightlens.llm.queries import word_vocabulary
 from flightlens.llm.repeated_lines import drop_repeated_lines
 from flightlens.llm.repeated_passages import common_blocks, deal_windows, drop_repeated_passages
@@ -224,6 +224,49 @@ def test_quality_votes_follow_the_shape_of_words(spark):
     assert {r["score"] for r in quality_scores(odd, table.limit(0)).collect()} == {0.5}
 
 
+def test_quality_votes_follow_wording_where_shapes_are_equal(spark):
+    random.seed(8)
+    kinds = [["river", "ward", "paper"], ["money", "pills", "prize"]]
+    rows = [(i, " ".join(random.choice(kinds[i % 2]) for _ in range(40)), 1 - i % 2) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r["doc_id"]: r["score"] for r in quality_scores(table, table.where("doc_id < 80")).collect()}
+    assert all(scores[i] > 0.9 if label else scores[i] < 0.1 for i, _, label in rows)
+
+
+def test_quality_votes_equal_a_count_of_the_nearest_voters(spark):
+    rows = [(i, prose(i, 30 + i) + " !" * (i % 4), int(i % 4 == 0)) for i in range(90)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = {r["doc_id"]: r["score"] for r in quality_scores(table, table, neighbours=7).collect()}
+    _, counts = next(term_counts(pa.array([t for _, t, _ in rows])))
+    rarity = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))).astype(np.float32)
+    terms = weighted(counts, rarity)
+    latent = terms @ main_axes(terms, 24)
+    for i, a in enumerate(latent):
+        near = sorted(((a @ b / np.linalg.norm(a) / np.linalg.norm(b), label) for j, (b, (_, _, label)) in
+                       enumerate(zip(latent, rows)) if i != j), reverse=True)[:7]
+        assert found[i] == pytest.approx(sum(c * label for c, label in near) / sum(c for c, _ in near), abs=1e-3)
+
+
+def test_repeated_lines_equal_their_definition(spark):
+    random.seed(9)
+    rows = [(i % 35, "\n".join(random.choice(["a", "b", "", "c c", "d"]) for _ in range(random.randrange(0, 14)))) for i in range(40)]
+    rows[36:38] = rows[1:3]  # documents that stand in the table twice
+    seen, want = set(), {}
+    order = {r: h[0] for r in set(rows) for h in [spark.createDataFrame([r], "i long, t string").selectExpr("xxhash64(t)").first()]}
+    for doc_id, text in sorted(set(rows), key=lambda r: (r[0], order[r])):
+        lines, gone, own = text.split("\n"), set(), {}
+        for at in range(len(lines) - 2):
+            run = tuple(lines[at:at + 3])
+            if "".join(run).strip(" "):
+                first = own.setdefault(run, at)
+                gone |= set(range(at, at + 3)) if run in seen else set(range(max(at, first + 3), at + 3)) if first < at else set()
+        seen |= set(own)
+        want[doc_id, text] = "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
+    table = spark.createDataFrame([(*r, r[1], 0) for r in rows], "doc_id long, text string, repeated string, doc int")
+    found = drop_repeated_lines(table).collect()
+    assert len(found) == 40 and all((r["text"], r["removed_lines"]) == want[r["doc_id"], r["repeated"]] for r in found)
+
+
 def test_preferences_share_their_common_turns(spark):
     kind = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 2, "user", "thanks"), (2, 0, "user", "same"),
