@@ -113,3 +113,17 @@ def stratified_sample(df: DataFrame, stratum: str, id_col: str, fraction: float
     else:
         probability = F.lit(float(fraction))
     return df.where(F.col(stratum).isNotNull() & (u < probability))
+
+
+def frequent_routes(flights: DataFrame, k: int = 50, tracked: int = 1 << 15) -> DataFrame:
+    """The ``k`` busiest directed routes, from a summary that holds at most ``tracked`` routes.
+
+    Each task keeps such a summary and the summaries are merged, so no count of all
+    routes is ever made.  ``flights`` is exact with up to three quarters of ``tracked``
+    different routes; beyond them it may be off by 3.5 / ``tracked`` of all flights.
+    """
+    known = flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    route = F.to_json(F.struct("origin", "dest")).alias("route")
+    top = known.select(route).agg(F.expr(f"approx_top_k(route, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select(F.inline("top")).withColumn("item", F.from_json("item", "origin string, dest string"))
+            .select("item.origin", "item.dest", F.col("count").alias("flights")))

@@ -255,3 +255,17 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str,
 def carrier_median_delay(flights: DataFrame) -> DataFrame:
     """Exact lower median of signed arrival delay per carrier."""
     return lower_median(flights, ["carrier"], "leg_delay", "median_leg_delay")
+
+
+def ontime_rollup(flights: DataFrame) -> DataFrame:
+    """Departures and on-time rate by carrier, airport and month, with the totals of every combination.
+
+    A null in a key column stands for all its values.  Flights are counted by all three
+    keys first; only those counts are added up for the eight combinations.
+    """
+    known = flights.dropna(subset=["carrier", "origin", "flight_date", "dep_delay"])
+    cells = (known.groupBy("carrier", F.col("origin").alias("airport"), F.trunc("flight_date", "month").alias("month"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("dep_delay") == 0).alias("ontime")))
+    return (cells.cube("carrier", "airport", "month")
+            .agg(F.sum("n").alias("departures"), F.sum("ontime").alias("ontime_departures"))
+            .withColumn("ontime_rate", F.col("ontime_departures") / F.col("departures")))

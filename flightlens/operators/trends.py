@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from flightlens.operators.traffic import daily_airport_traffic
 
 
-def cheapest_split(counts: np.ndarray, hits: np.ndarray, penalty: float) -> list[tuple[int, int]]:
+def cheapest_split(counts: np.ndarray, sums: np.ndarray, penalty: float, squares: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Cut a series into periods [start, end) with the least total cost.
 
-    A period with n counts and k hits costs k (n - k) / n plus ``penalty``.  The best
-    split up to each place extends the best one up to an earlier place.
+    A period costs the squared deviations of its values from their mean plus ``penalty``.
+    ``counts``, ``sums`` and ``squares`` add up the values of each place; without
+    ``squares``, all values are 0 or 1, so that k ones among n values deviate by
+    k (n - k) / n.  The best split up to each place extends the best one up to an
+    earlier place.
     """
-    n, k = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (counts, hits))
+    n, k, q = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (counts, sums, sums if squares is None else squares))
     cost, start = np.zeros(len(n)), np.zeros(len(n), int)
     for end in range(1, len(n)):
         size, inside = n[end] - n[:end], k[end] - k[:end]
-        total = cost[:end] + inside * (size - inside) / size + penalty
+        total = cost[:end] + q[end] - q[:end] - inside * inside / size + penalty
         start[end] = np.argmin(total)
         cost[end] = total[start[end]]
     periods, end = [], len(n) - 1
@@ -54,6 +57,31 @@ def ontime_rate_periods(flights: DataFrame, penalty: float = 4.0) -> DataFrame:
         split, "airport string, from_date date, to_date date, departures long, ontime_rate double")
 
 
+def route_delay_changes(flights: DataFrame, strength: float = 12.0) -> DataFrame:
+    """Dates from which on the mean arrival delay of a directed route was lastingly another one.
+
+    A change must explain ``strength`` times the variance of the route's delays.  Each
+    row compares the period that begins on ``change_date`` with the one before it.
+    Flights are reduced to sums by route and day first.
+    """
+    known = flights.dropna(subset=["origin", "dest", "flight_date", "arr_delay"])
+    days = known.groupBy("origin", "dest", "flight_date").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("arr_delay").alias("delay"), F.sum(F.col("arr_delay") ** 2).alias("squares"))
+
+    def split(route: pd.DataFrame) -> pd.DataFrame:
+        route = route.sort_values("flight_date")
+        n, total, squares = (route[c].to_numpy(float) for c in ("flights", "delay", "squares"))
+        variance = squares.sum() / n.sum() - (total.sum() / n.sum()) ** 2
+        periods = cheapest_split(n, total, strength * variance, squares) if variance > 0 else []
+        sizes = [(int(n[a:b].sum()), total[a:b].sum() / n[a:b].sum()) for a, b in periods]
+        rows = [(route["origin"].iloc[0], route["dest"].iloc[0], route["flight_date"].iloc[start], *before, *after)
+                for (start, _), before, after in zip(periods[1:], sizes, sizes[1:])]
+        return pd.DataFrame(rows, columns=["origin", "dest", "change_date", "flights_before", "mean_before", "flights_after", "mean_after"])
+
+    return days.groupBy("origin", "dest").applyInPandas(
+        split, "origin string, dest string, change_date date, flights_before long, mean_before double, flights_after long, mean_after double")
+
+
 def traffic_forecast(flights: DataFrame, first_day: date, days: int = 30, recent_days: int = 28) -> DataFrame:
     """Expected departures plus arrivals of each airport on ``days`` days from ``first_day``.
 

@@ -57,3 +57,8 @@ def flight_sample_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     sample = approx.stratified_sample(_flights(spark, base_dir), "carrier", "leg_id", 0.01,
                                       seed=SAMPLE_SEED)
     return sample.select("leg_id", "carrier", "origin", "dest", "flight_date", "arr_delay")
+
+
+def frequent_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty busiest routes, from a summary of fixed size."""
+    return approx.frequent_routes(_flights(spark, base_dir))

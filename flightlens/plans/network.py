@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import network
+from flightlens.operators.betweenness import betweenness
 from flightlens.operators.dedupe import flights
 from flightlens.plans.traffic import FLIGHTS_CTE
 from flightlens.sources.tables import read_flight_legs
@@ -63,3 +64,8 @@ def hub_closure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per airport, the airport pairs it connects with one stop and those that would
     lose their only such connection if it closed."""
     return network.hub_closures(_flights(spark, base_dir))
+
+
+def airport_betweenness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of shortest routes between other airports that leads through each one."""
+    return betweenness(_flights(spark, base_dir))

@@ -295,3 +295,17 @@ FROM flights WHERE carrier IS NOT NULL AND leg_delay IS NOT NULL GROUP BY carrie
 def carrier_median_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact lower median of signed arrival delay per carrier."""
     return punctuality.carrier_median_delay(_flights(spark, base_dir))
+
+
+ONTIME_ROLLUP_SQL = f"""WITH {FLIGHTS_CTE}
+SELECT carrier, origin AS airport, month, count(*) AS departures,
+       CAST(count(*) FILTER (dep_delay = 0) AS BIGINT) AS ontime_departures,
+       count(*) FILTER (dep_delay = 0) / count(*) AS ontime_rate
+FROM (SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM flights
+      WHERE carrier IS NOT NULL AND origin IS NOT NULL AND flight_date IS NOT NULL AND dep_delay IS NOT NULL)
+GROUP BY CUBE (carrier, origin, month)"""
+
+
+def ontime_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time departure rate by carrier, airport and month, with all totals."""
+    return punctuality.ontime_rollup(_flights(spark, base_dir))

@@ -23,6 +23,11 @@ def ontime_rate_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.ontime_rate_periods(_flights(spark, base_dir))
 
 
+def route_delay_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which the mean arrival delay of a route changed lastingly."""
+    return trends.route_delay_changes(_flights(spark, base_dir))
+
+
 def airport_traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected daily departures plus arrivals of every airport in the coming month."""
     return trends.traffic_forecast(_flights(spark, base_dir), FORECAST_START)

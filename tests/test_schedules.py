@@ -7,9 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from flightlens.operators.approx import frequent_routes
+from flightlens.operators.betweenness import betweenness
 from flightlens.operators.departures import busiest_hours, previous_departures
 from flightlens.operators.multi_stop import earliest_arrivals
-from flightlens.operators.trends import cheapest_split, like_for_like_delays, ontime_rate_periods, traffic_forecast
+from flightlens.operators.trends import cheapest_split, like_for_like_delays, ontime_rate_periods, route_delay_changes, traffic_forecast
 from flightlens.plans.deliveries import gated_ingest
 from flightlens.session import new_output_path
 
@@ -83,6 +85,42 @@ def test_a_lasting_change_starts_a_period(spark):
                                          ("CMI", DAY + timedelta(20), DAY + timedelta(39), 400, 0.1)}
 
 
+def test_a_route_changes_where_its_mean_delay_does(spark):
+    random.seed(7)
+    rows = [("CMI", "ORD", DAY + timedelta(d), random.gauss(5 if d < 30 else 25, 6)) for d in range(60) for _ in range(3)]
+    rows += [("ORD", "CMI", DAY + timedelta(d), random.gauss(5, 6)) for d in range(60)] + [("ORD", "LAX", DAY, 5.0)]
+    found, = route_delay_changes(spark.createDataFrame(rows, "origin string, dest string, flight_date date, arr_delay double")).collect()
+    assert (found.origin, found.dest, found.change_date) == ("CMI", "ORD", DAY + timedelta(30))
+    assert (found.flights_before, found.flights_after) == (90, 90) and found.mean_after - found.mean_before > 15
+
+
+def test_betweenness_equals_a_count_of_shortest_routes(spark):
+    random.seed(12)
+    routes = {(a, b) for a in "ABCDEFGH" for b in "ABCDEFGH" if random.random() < 0.22} | {("X", "Y"), ("A", "A")}
+    names = sorted({a for r in routes for a in r})
+    parts = dict.fromkeys(names, 0.0)
+    for start in names:
+        for end in set(names) - {start}:
+            paths = [[start]]
+            while paths and all(p[-1] != end for p in paths):
+                paths = [[*p, b] for p in paths for a, b in routes if a == p[-1] and b not in p]
+            shortest = [p for p in paths if p[-1] == end]
+            for name in (a for p in shortest for a in p[1:-1]):
+                parts[name] += 1 / len(shortest)
+    found = betweenness(spark.createDataFrame([*routes, ("A", None)], "origin string, dest string")).collect()
+    assert {r.airport: round(r.pairs, 9) for r in found} == {a: round(v, 9) for a, v in parts.items()}
+    assert max(parts.values()) > 2 and all(r.share == pytest.approx(r.pairs / (len(names) - 1) / (len(names) - 2)) for r in found)
+
+
+def test_frequent_routes_count_exactly_or_within_their_bound(spark):
+    flights = spark.range(60_000).selectExpr("concat('A', int(sqrt(id % 2500))) as origin", "if(id % 10 = 0, null, 'B\t\"/') as dest")
+    counts = {r.origin: r["count"] for r in flights.where("dest is not null").groupBy("origin").count().collect()}
+    exact = frequent_routes(flights, k=5).collect()
+    assert [r.flights for r in exact] == sorted(counts.values(), reverse=True)[:5]
+    assert all(counts[r.origin] == r.flights and r.dest == 'B\t"/' for r in exact)
+    assert all(abs(counts[r.origin] - r.flights) <= 54_000 * 3.5 / 32 for r in frequent_routes(flights, k=5, tracked=32).collect())
+
+
 def test_forecasts_know_only_the_past(spark):
     rows = [("CMI", "ORD", DAY + timedelta(d)) for d in range(100) for _ in range(1 if (DAY + timedelta(d)).weekday() == 6 else 4)]
     rows += [("ORD", None, DAY + timedelta(d)) for d in range(0, 70, 7)]
