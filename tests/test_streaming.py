@@ -8,7 +8,7 @@ from flightlens import schemas
 from flightlens.operators.ingest import ingest_flight_lines
 from flightlens.operators.traffic import airport_traffic
 from flightlens.session import new_output_path
-from flightlens.streaming import LineStreamJob, line_stream
+from flightlens.streaming import LineStreamJob, delivery_sessions, line_stream, start_delivery_sessions
 
 from line_tables import make_lines
 
@@ -128,3 +128,21 @@ def test_board_follows_each_batch_and_keeps_left_keys(spark):
     board = {(r.origin, r.carrier): (r.ontime_flights, r.rank) for r in job.board(spark).collect()}
     expected = {("CMI", "AA"): (9, 1), ("SEA", "UA"): (3, 1), ("CMI", "ZZ"): (3, 1)}
     assert board == {**expected, ("CMI", carrier): (2, 2)}
+
+
+def test_bursts_are_written_once_they_have_ended(spark):
+    work = new_output_path(spark, "sessions-test")
+    # Made-up deliveries: a file sent three times within days and again a month later, and another one.
+    days = [("a.csv", 1, 2), ("a.csv", 3, 1), ("b.csv", 4, 1), ("a.csv", 8, 1), ("a.csv", 30, 1)]
+    for i, (name, day, count) in enumerate(days):
+        make_lines(spark, ["x"] * count, src_file=name, landed_at=datetime(2027, 7, day)).coalesce(1) \
+            .write.parquet(f"{work}/in/delivery={i:03d}")
+        start_delivery_sessions(line_stream(spark, f"{work}/in", 1), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    ended = {("a.csv", 1, 8, 3, 4), ("b.csv", 4, 4, 1, 1)}
+
+    def bursts(table):
+        return {(r.src_file, r.first_landed_at.day, r.last_landed_at.day, r.deliveries, r.lines) for r in table.collect()}
+
+    assert bursts(spark.read.parquet(f"{work}/out")) == ended
+    table = spark.read.schema(schemas.FLIGHT_LINES).parquet(f"{work}/in")
+    assert bursts(delivery_sessions(table)) == ended | {("a.csv", 30, 30, 1, 1)}
