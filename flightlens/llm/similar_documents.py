@@ -23,6 +23,8 @@ from flightlens.llm.words import mix
 
 # Sets of one hub that are compared in one task; more are dealt out in blocks.
 BLOCK = 2048
+# Shingles whose signatures one bucket takes.
+SHINGLES = 1 << 24
 # Bits of a set's bitmap; each holds whether an odd number of its elements fall there.
 BITS = 1024
 
@@ -170,7 +172,9 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     prints = staged(texts.mapInArrow(set_prints, "doc_id long, n_shingles long, print long, bits binary"), "prints")
     distinct = prints.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets grow in number, not in size, with the corpus.
+    shingles = prints.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // SHINGLES)
     dealt = texts.mapInArrow(deal_signatures(buckets), "bucket int, signatures binary, owners binary")
     met = staged(dealt.groupBy("bucket").applyInArrow(meet, "hub long, print long").distinct(), "meetings")
 

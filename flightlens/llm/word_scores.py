@@ -29,6 +29,7 @@ from flightlens.llm.stages import staged
 from flightlens.llm.words import byte_slices, hash_runs
 
 SPELLED = 20_000  # words in one lattice
+TEXTS = 20_000  # documents for each slice of the words
 CHARACTERS = 0x110000
 HABIT = 1000.0  # a word's earlier uses in a text weigh like so many tokens of the corpus share
 
@@ -197,7 +198,8 @@ def corpus_scores(documents: DataFrame, learned: str, texts: list[str], scores:
     ``doc_id`` are left out.
     """
     spark = documents.sparkSession
-    count = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Slices grow in number, not in size, with the corpus.
+    count = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // TEXTS)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.expr(learned).alias("learned"),
                             F.expr(group).cast("string").alias("group")).where("doc_id is not null")
     frequent = [r["group"] for r in rows.where("learned and group is not null").groupBy("group").count()
