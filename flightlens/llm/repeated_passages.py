@@ -1,11 +1,14 @@
 """Remove passages that an earlier document already holds, word for word.
 
-Every window of 50 words is hashed, and those that a document with a smaller id has
-too are removed; longer passages are runs of such windows.  To bring equal windows
-together, each is sent to the bucket of a block: a run of 25 words that the content
-itself selects, of all such runs within the window the one with the smallest hash.
-Neighbouring windows mostly select the same block, so they travel as one run.  Windows
-of very common blocks are spread by their own hashes instead.
+Each document is parsed relative to the earlier ones, as in relative Lempel-Ziv
+coding.  The reference index holds blocks of 26 words that the texts themselves
+select: of all blocks within a window of 50 words, the one with the smallest hash.
+Equal windows select equal blocks, wherever they stand.  A document's blocks that
+follow each other in one earlier document as well make up a factor, and each factor
+of 50 words or more is a repeated passage.  Where factors begin and end, a passage
+may go on for some words or continue in another document, so the windows there
+that hold an indexed block are compared by their own hashes.  The insides of factors
+need no comparison: some earlier document has the same windows and stands in for them.
 """
 
 from __future__ import annotations
@@ -14,147 +17,137 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from flightlens.llm.membership import split_by_keys
 from flightlens.llm.passages import without_spans
-from flightlens.llm.words import SPACE, flat_texts, hash_runs, hash_windows, mix, separators, split_runs
+from flightlens.llm.stages import staged
+from flightlens.llm.words import SPACE, flat_texts, hash_runs, hash_windows, separators, split_runs
 
 WINDOW = 50
-BLOCK = 25
+BLOCK = 26  # more than half a window, so that the blocks of neighbouring windows leave no gap
+CHOICE = WINDOW - BLOCK + 1  # blocks in a window
 IS_SPACE = separators(SPACE)
 WORD = r"[^\x20\x09-\x0D]+"
+DOC = "doc struct<doc_id: bigint, copy: bigint>"
 
 
-def least_of(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` neighbouring values."""
-    done = 1
-    while done * 2 <= width:
-        values = np.minimum(values[:-done], values[done:])
-        done *= 2
-    return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
+def first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each ``width`` neighbouring values is, the first of equal ones."""
+    place, done = np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = place[:-step], place[step:]
+        place = np.where(values[right] < values[left], right, left)
+        done += step
+    return place
 
 
-def windows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Window hash, selected block, document and first word of each window in a batch."""
-    ids, found = batch["doc_id"].to_numpy(), []
-    for row, data, offsets in flat_texts(batch["text"]):
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first place of each run with equal ``columns``."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def windows_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """All windows: row of the text, first word, hash, selected block's hash and first word.
+
+    Windows in a row that select equal blocks share the place of the first one's.
+    In periodic texts, where that may go on for long, a new place is taken after
+    each ``CHOICE`` windows.
+    """
+    for row, data, offsets in flat_texts(texts):
         starts, ends, first = split_runs(data, offsets, IS_SPACE)
         words = hash_runs(data, starts, ends)
         if len(words) < WINDOW:
             continue
-        document = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        whole = np.flatnonzero(document[:-WINDOW + 1] == document[WINDOW - 1:])
-        found.append((hash_windows(words, WINDOW)[whole],
-                      least_of(hash_windows(words, BLOCK), WINDOW - BLOCK + 1)[whole],
-                      ids[row + document[whole]], (whole - first[document[whole]]).astype(np.int32)))
-    if not found:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int32))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def runs(*columns: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First places and lengths of runs with equal ``columns`` and consecutive ``at``."""
-    if not len(at):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    new = np.diff(at) != 1
-    for column in columns:
-        new |= column[1:] != column[:-1]
-    first = np.flatnonzero(np.concatenate([[True], new]))
-    return first, np.diff(np.append(first, len(at)))
-
-
-def later_copies(key: np.ndarray, document: np.ndarray) -> np.ndarray:
-    """Which entries have a key that a smaller document has too."""
-    order = np.lexsort((document, key))
-    key, owner = key[order], document[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))[:len(key)]
-    later = np.zeros(len(key), bool)
-    later[order] = owner > np.repeat(owner[first], np.diff(np.append(first, len(key))))
-    return later
-
-
-def binary_rows(bucket: np.ndarray, *columns: np.ndarray) -> list[dict[int, bytes]]:
-    """Each column's bytes by bucket; ``bucket`` is in ascending order."""
-    names, first = np.unique(bucket, return_index=True)
-    cuts = [*zip(names.tolist(), first, np.append(first[1:], len(bucket)))]
-    return [{n: column[a:b].tobytes() for n, a, b in cuts} for column in columns]
-
-
-PACKED = ["documents", "starts", "lengths", "windows", "known_documents", "known_starts", "known_lengths"]
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        whole = np.flatnonzero(text[:-WINDOW + 1] == text[WINDOW - 1:])
+        if not len(whole):
+            continue
+        blocks, text = hash_windows(words, BLOCK), text[whole]
+        place = first_least(blocks, CHOICE)[whole]
+        run = run_starts(text, blocks[place])
+        since = np.arange(len(whole)) - np.repeat(run, np.diff(np.append(run, len(whole))))
+        place = place[np.arange(len(whole)) - since % CHOICE]
+        yield row + text, whole - first[text], hash_windows(words, WINDOW)[whole], blocks[place], place - first[text]
 
 
-def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many windows of each batch select a block."""
+def selected_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of the blocks that each document selects."""
     for batch in batches:
-        blocks, windows = np.unique(windows_of(batch)[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(blocks.view(np.int64)), pa.array(windows)], ["block", "windows"])
+        for row, _, _, block, at in windows_of(batch["text"]):
+            new = run_starts(row, at)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"].take(pa.array(row[new])), pa.array(block[new].view(np.int64)), pa.array(at[new], pa.int32())],
+                ["doc", "block", "at"])
 
 
-def common_blocks(texts: DataFrame, buckets: int) -> np.ndarray:
-    """The ``buckets`` most selected blocks in a sixteenth of the documents, in ascending order.
+def known_blocks(blocks: DataFrame) -> DataFrame:
+    """For each document, its blocks that other documents have too, in the order of the text.
 
-    Any other block has less than one bucket's share of the windows there.
+    ``source`` is the first document with the block, null where that is the document
+    itself, and ``shift`` how many words further on the block stands here.
     """
-    found = (texts.where("pmod(xxhash64(doc_id), 16) = 0").mapInArrow(count_blocks, "block long, windows long")
-             .groupBy("block").agg(F.sum("windows").alias("windows")).orderBy(F.desc("windows"), "block").limit(buckets))
-    return np.sort(np.array([r["block"] for r in found.collect()], np.int64).view(np.uint64))
-
-
-def bucket_of(window: np.ndarray, block: np.ndarray, common: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each window: that of its block, or its own if the block is a common one."""
-    key = block
-    if len(common):
-        key = np.where(common[np.minimum(np.searchsorted(common, block), len(common) - 1)] == block, window, block)
-    return (mix(key) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    index = (blocks.groupBy("block").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc.doc_id").alias("last"))
+             .where("first.doc.doc_id < last").select("block", "first"))
+    source = F.when(F.col("first.doc.doc_id") < F.col("doc.doc_id"), F.xxhash64("first.doc"))
+    return (blocks.join(index, "block")
+            .select("doc", F.struct("at", source.alias("source"), (F.col("at") - F.col("first.at")).alias("shift")).alias("known"))
+            .groupBy("doc").agg(F.array_sort(F.collect_set("known")).alias("known")))
+
+
+def factors(known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and end of the factors of ``WINDOW`` words or more."""
+    row, items = pc.list_parent_indices(known).to_numpy(), known.flatten()
+    at, shift = (items.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("at", "shift"))
+    source = items.field("source")
+    earlier = source.is_valid().to_numpy(zero_copy_only=False)
+    gaps = np.cumsum(np.diff(at, prepend=at[:1]) > BLOCK)
+    first = run_starts(row, source.fill_null(0).to_numpy(zero_copy_only=False), earlier, shift, gaps)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    start, end = at[first], at[last] + BLOCK
+    long = earlier[first] & (end - start >= WINDOW)
+    return row[first][long], start[long], end[long]
+
+
+def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Factors of each text, and the hashes of the windows that must be compared at their boundaries."""
+    def rows(doc: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray, window: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([doc.take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), window],
+                                          ["doc", "start", "end", "window"])
 
-
-def deal_windows(buckets: int, common: np.ndarray):
-    """Send each run of windows with one block to that block's bucket.
-
-    Windows of the ``common`` blocks are spread over all buckets; equal ones still meet.
-    Windows that a smaller document of the same batch has too are settled here and
-    only passed on, so that however often a passage occurs, a bucket gets it from
-    each batch once.
-    """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            window, block, document, start = windows_of(batch)
-            if not len(window):
-                continue
-            known = later_copies(window, document)
-            first, length = runs(document[known], at=start[known])
-            settled = document[known][first], start[known][first], length.astype(np.int32)
-            window, block, document, start = (x[~known] for x in (window, block, document, start))
-            place = bucket_of(window, block, common, buckets)
-            first, length = runs(place, document, at=start)
-            bucket = place[first]
-            order = np.argsort(bucket, kind="stable")
-            windows = window[np.argsort(place, kind="stable")]
-            columns = binary_rows(bucket[order], document[first][order], start[first][order],
-                                  length[order].astype(np.int32))
-            columns += binary_rows(np.sort(place), windows)
-            columns += binary_rows((settled[0] % buckets).astype(np.uint64)[(o := np.argsort(settled[0] % buckets, kind="stable"))],
-                                   *(x[o] for x in settled))
-            names = sorted(set().union(*columns))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int32()), *(pa.array([c.get(n, b"") for n in names], pa.binary()) for c in columns)],
-                ["bucket", *PACKED])
-    return deal
-
-
-def find_repeats(bucket: pa.Table) -> pa.Table:
-    """Runs of windows that an earlier document has: document, first word, number of windows."""
-    kinds = [np.int64, np.int32, np.int32, np.uint64, np.int64, np.int32, np.int32]
-    document, start, length, window, *known = (
-        np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in zip(PACKED, kinds))
-    place = np.arange(len(window)) - np.repeat(np.cumsum(length) - length, length)
-    document, start = np.repeat(document, length), np.repeat(start, length) + place
-    later = later_copies(window, document)
-    document, start = document[later], start[later]
-    first, length = runs(document, at=start)
-    return pa.table({"doc_id": pa.array(np.concatenate([document[first], known[0]]), pa.int64()),
-                     "start": pa.array(np.concatenate([start[first], known[1]]), pa.int32()),
-                     "windows": pa.array(np.concatenate([length, known[2]]), pa.int32())})
+    for batch in batches:
+        doc, known = batch["doc"], batch["known"]
+        row, start, end = factors(known)
+        yield rows(doc, row, start, end, pa.nulls(len(row), pa.int64()))
+        begin = row << 32 | start
+        places = pc.list_parent_indices(known).to_numpy() << 32 | known.flatten().field("at").to_numpy().astype(np.int64)
+        for text, first, window, _, at in windows_of(batch["text"]):
+            open_ = np.isin(text << 32 | at, places)
+            if len(begin):
+                # Factors of a text end in the order in which they start.
+                factor = np.searchsorted(begin, text << 32 | first, "right") - 1
+                open_ &= (factor < 0) | (row[factor] != text) | (end[factor] < first + WINDOW)
+            yield rows(doc, text[open_], first[open_], first[open_] + WINDOW, pa.array(window[open_].view(np.int64)))
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """For each ``doc``, the spans of words that a document with a smaller id has too."""
+    texts = texts.where("doc is not null")
+    blocks = staged(texts.mapInArrow(selected_blocks, f"{DOC}, block long, at int"), "passage-blocks")
+    known = staged(known_blocks(blocks), "known-blocks")
+    candidates, _ = split_by_keys(texts, known, "doc")
+    parsed = staged(candidates.join(known, "doc").select("doc", "text", "known")
+                    .mapInArrow(parse, f"{DOC}, start int, end int, window long"), "factors")
+    windows = parsed.where("window is not null")
+    firsts = (windows.groupBy("window").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last"))
+              .where("first < last").select("window", "first"))
+    later = windows.join(firsts, "window").where("doc.doc_id > first")
+    return (parsed.where("window is null").select("doc", "start", "end").unionByName(later.select("doc", "start", "end"))
+            .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -164,19 +157,15 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     counts wherever it starts in an earlier document, whatever is removed there.
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words
     joined by single spaces.  Null and blank texts have no words.  Rows without
-    ``doc_id`` lose nothing; rows that repeat one are copies of one document.
+    ``doc_id`` lose nothing.  Rows that repeat one lose nothing to each other; each of
+    their texts is parsed by itself.
     """
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    named = texts.where("doc_id is not null")
-    packed = named.mapInArrow(
-        deal_windows(buckets, common_blocks(named, buckets)), "bucket int, " + ", ".join(f"{c} binary" for c in PACKED))
-    repeats = packed.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, start int, windows int")
-    spans = repeats.groupBy(F.col("doc_id").alias("repeated_in")).agg(F.array_sort(F.collect_set(
-        F.struct("start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end")))).alias("spans"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "doc", F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("copy"))))
+    spans = staged(repeated_spans(texts), "repeated-passages")
+    changed, same = split_by_keys(texts, spans, "doc")
     words = F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
-    return (texts.join(spans, F.col("doc_id") == F.col("repeated_in"), "left")
+    return (changed.join(spans, "doc", "left").unionByName(same, allowMissingColumns=True)
             .select("doc_id", words.alias("words"), "spans")
             .select("doc_id", F.size("words").cast("long").alias("n_words"),
                     without_spans(F.col("words"), F.col("spans.start"), F.col("spans.end")).alias("kept"))

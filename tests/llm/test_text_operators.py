@@ -17,7 +17,7 @@ from flightlens.llm.preference_chats import preference_examples
 from flightlens.llm.quality_votes import main_axes, quality_scores, term_counts, weighted
 from flightlens.llm.queries import word_vocabulary
 from flightlens.llm.repeated_lines import drop_repeated_lines
-from flightlens.llm.repeated_passages import common_blocks, deal_windows, drop_repeated_passages
+from flightlens.llm.repeated_passages import drop_repeated_passages, factors, first_least
 from flightlens.llm.similar_documents import similar_documents
 from flightlens.llm.stages import connected
 from flightlens.llm.token_counts import read_pieces, token_counts
@@ -125,14 +125,29 @@ def test_a_common_phrase_removes_no_words_around_it(spark):
     assert tuple(found) == (30_000, 3_600_000, 0)
 
 
-def test_windows_of_a_common_phrase_are_spread_over_the_buckets(spark):
-    forty = "concat_ws(' ', transform(sequence(1, 40), i -> concat({}, i)))".format
-    before, phrase, after = forty("'a', id, '-'"), forty("'licence'"), forty("'b', id, '-'")
-    texts = spark.range(2_000).selectExpr("id as doc_id", f"concat_ws(' ', {before}, {phrase}, {after}) as text")
-    batch = pa.RecordBatch.from_pandas(texts.toPandas())
-    dealt = pa.Table.from_batches(deal_windows(16, common_blocks(texts, 16))(iter([batch])))
-    sizes = [len(w) // 8 for w in dealt["windows"].to_pylist()]
-    assert len(sizes) == 16 and sum(sizes) == 2_000 * 71 and max(sizes) < 1.2 * sum(sizes) / 16
+def test_passages_continue_over_the_ends_of_factors(spark):
+    """Passages made of parts of several earlier texts, periodic texts and one id with two texts."""
+    a, b, c = prose(21, 300).split(" "), prose(22, 300).split(" "), prose(23, 300).split(" ")
+    rows = [(1, a), (2, b), (3, a[250:] + b[:50]), (4, c[:10] + a[100:200] + b[50:120] + c[10:20]), (5, a[240:] + b[:60]),
+            (6, ["x", "y"] * 90), (7, c[:5] + ["y", "x"] * 70), (8, ["z"] * 200), (8, c[:100]), (8, c[50:150]), (9, ["z"] * 120 + c[60:149]),
+            (9, c[:30]), (10, a[:49] + ["new"] + a[49:98]), (11, a[:50]), (None, a), (12, a), (12, a)]
+    windows = [{tuple(w[j:j + 50]) for j in range(len(w) - 49)} for _, w in rows]
+    expected = []
+    for i, w in rows:
+        earlier = set().union(*(found for (k, _), found in zip(rows, windows) if None not in (i, k) and k < i))
+        gone = {k for j in range(len(w) - 49) if tuple(w[j:j + 50]) in earlier for k in range(j, j + 50)}
+        expected.append((i or 0, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+    found = drop_repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert sorted((r[0] or 0, *r[1:]) for r in found.collect()) == sorted(expected)
+
+
+def test_factors_join_blocks_that_follow_each_other_in_one_source():
+    known = [[(0, 7, 0), (20, 7, 0), (46, 7, 0), (73, 7, 0), (80, 7, 3)], [], [(0, None, 0), (25, None, 0)], [(5, 8, 5), (29, 8, 5)]]
+    column = pa.array([[dict(zip(("at", "source", "shift"), k)) for k in text] for text in known],
+                      pa.list_(pa.struct([("at", pa.int32()), ("source", pa.int64()), ("shift", pa.int32())])))
+    assert [x.tolist() for x in factors(column)] == [[0, 3], [0, 5], [72, 55]]
+    values = np.array([5, 3, 3, 9, 1, 4, 4, 4, 4])
+    assert first_least(values, 3).tolist() == [1, 1, 4, 4, 4, 5, 6]
 
 
 def test_later_copies_of_three_lines_go(spark):
