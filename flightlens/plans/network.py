@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import network
 from flightlens.operators.betweenness import betweenness
+from flightlens.operators.communities import communities
 from flightlens.operators.dedupe import flights
 from flightlens.plans.traffic import FLIGHTS_CTE
 from flightlens.sources.tables import read_flight_legs
@@ -69,3 +70,8 @@ def hub_closure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 def airport_betweenness(spark: SparkSession, base_dir: str) -> DataFrame:
     """The share of shortest routes between other airports that leads through each one."""
     return betweenness(_flights(spark, base_dir))
+
+
+def airport_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of airports with dense traffic among them."""
+    return communities(_flights(spark, base_dir))
