@@ -91,8 +91,9 @@ def known_blocks(blocks: DataFrame) -> DataFrame:
     ``source`` is the first document with the block, null where that is the document
     itself, and ``shift`` how many words further on the block stands here.
     """
-    index = (blocks.groupBy("block").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc.doc_id").alias("last"))
-             .where("first.doc.doc_id < last").select("block", "first"))
+    # Written first, so that Spark may split the rows of a very common block over several tasks of the join.
+    index = staged(blocks.groupBy("block").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc.doc_id").alias("last"))
+                   .where("first.doc.doc_id < last").select("block", "first"), "passage-index")
     source = F.when(F.col("first.doc.doc_id") < F.col("doc.doc_id"), F.xxhash64("first.doc"))
     return (blocks.join(index, "block")
             .select("doc", F.struct("at", source.alias("source"), (F.col("at") - F.col("first.at")).alias("shift")).alias("known"))
@@ -143,8 +144,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     parsed = staged(candidates.join(known, "doc").select("doc", "text", "known")
                     .mapInArrow(parse, f"{DOC}, start int, end int, window long"), "factors")
     windows = parsed.where("window is not null")
-    firsts = (windows.groupBy("window").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last"))
-              .where("first < last").select("window", "first"))
+    firsts = staged(windows.groupBy("window").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last"))
+                    .where("first < last").select("window", "first"), "first-windows")
     later = windows.join(firsts, "window").where("doc.doc_id > first")
     return (parsed.where("window is null").select("doc", "start", "end").unionByName(later.select("doc", "start", "end"))
             .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
