@@ -1,5 +1,6 @@
 """Graph algorithms against brute force on a small made-up route network."""
 
+import math
 import random
 from collections import Counter, deque
 from itertools import combinations
@@ -79,14 +80,14 @@ def test_hub_rank_matches_power_iteration(flights):
 
 
 def merged_groups(pairs):
-    """Groups after merging, round by round, those that gain most from each other."""
+    """Groups after merging, round by round, those that gain most from each other for their sizes."""
     weight = Counter(frozenset(p) for p in pairs if None not in p and p[0] != p[1])
     groups, total = {a: {a} for p in pairs for a in p if a is not None}, 2 * sum(weight.values())
     while True:
         ends = {g: sum(w * len(pair & held) for pair, w in weight.items()) for g, held in groups.items()}
         gains = {(g, h): total * sum(w for pair, w in weight.items() if pair & groups[g] and pair & groups[h]) - ends[g] * ends[h]
                  for g, h in combinations(sorted(groups), 2)}
-        ranked = sorted((-gain, pair) for pair, gain in gains.items() if gain > 0)
+        ranked = sorted((-gain / math.sqrt(ends[pair[0]] * ends[pair[1]]), pair) for pair, gain in gains.items() if gain > 0)
         best = {g: next((pair for _, pair in ranked if g in pair), None) for g in groups}
         mergers = {pair for pair in best.values() if pair and best[pair[0]] == best[pair[1]] == pair}
         if not mergers:
