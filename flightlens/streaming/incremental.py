@@ -6,8 +6,9 @@ restart.  Everything written here is therefore keyed by the batch id and
 fully overwritten on replay, which makes every batch idempotent:
 
 * :class:`KeyedLog` - an append-only log of keyed rows, read as "latest
-  row per key".  It is partitioned by batch id and by a hash bucket of a
-  routing column, so a batch looks up only the buckets it touches.
+  row per key".  It has one folder per batch, sorted by a hash bucket of a
+  routing column, so a batch reads only the buckets it touches, and joins
+  only rows that share a routing value with it.
 * :class:`DeltaAggregate` - sums of measures per key, maintained by adding
   each batch's signed deltas to the previous snapshot.  The snapshot size
   is bounded by the number of keys, not by the data.
@@ -71,16 +72,25 @@ class KeyedLog:
         self.buckets = buckets
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, replacing any earlier attempt of the batch."""
+        """Write one batch's rows, replacing any earlier attempt of the batch.
+
+        Buckets are told apart by the files' column statistics.  Folders of their
+        own would give many small files, and their listing would grow with each batch.
+        """
         columns = [f.name for f in self.schema.fields if f.name not in ("file_bucket", "batch_id")]
         (rows.select(*columns)
          .withColumn("file_bucket", bucket_of(self.route_col, self.buckets))
-         .write.mode("overwrite").partitionBy("file_bucket")
-         .parquet(f"{self.path}/batch_id={batch_id}"))
+         .repartition("file_bucket").sortWithinPartitions("file_bucket")
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
 
     def rows(self, spark: SparkSession, before: int | None = None,
-             buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """All logged rows of completed batches (below ``before``), or None."""
+             buckets: Sequence[int] | None = None,
+             only: DataFrame | None = None) -> DataFrame | None:
+        """All logged rows of completed batches (below ``before``), or None.
+
+        ``only`` (a frame holding the routing column) narrows them to its routing
+        values, which are sent to every task: the log itself is not shuffled for it.
+        """
         ids = [i for i in batch_ids(spark, self.path)
                if (before is None or i < before)
                and is_complete(spark, f"{self.path}/batch_id={i}")]
@@ -90,6 +100,8 @@ class KeyedLog:
               .parquet(*[f"{self.path}/batch_id={i}" for i in ids]))
         if buckets is not None:
             df = df.where(F.col("file_bucket").isin(list(buckets)))
+        if only is not None:
+            df = df.join(F.broadcast(only.select(self.route_col).distinct()), self.route_col, "left_semi")
         return df
 
     def current(self, spark: SparkSession, before: int | None = None,
@@ -100,7 +112,7 @@ class KeyedLog:
         ``only`` (a frame holding the key columns) narrows the lookup to those
         keys before the per-key window runs.
         """
-        df = self.rows(spark, before, buckets)
+        df = self.rows(spark, before, buckets, only)
         if df is None:
             return None
         if only is not None:

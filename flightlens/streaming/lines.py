@@ -187,18 +187,20 @@ class LineStreamJob:
         per_line = (batch.groupBy("src_file", "landed_at", "line_no")
                     .agg(F.max(header.cast("int")).alias("is_header"),
                          F.max((~header & malformed).cast("int")).alias("is_malformed")))
-        seen = self.delivery_lines.rows(spark, before=batch_id, buckets=buckets)
+        seen = self.delivery_lines.rows(spark, before=batch_id, buckets=buckets, only=batch)
         fresh = per_line if seen is None else per_line.join(
             seen.select("src_file", "landed_at", "line_no"),
             ["src_file", "landed_at", "line_no"], "left_anti")
-        self.delivery_lines.write(fresh, batch_id)
-        written = self.delivery_lines.rows(spark, before=batch_id + 1, buckets=buckets) \
-            .where(F.col("batch_id") == batch_id)
-        deltas = (written.groupBy("src_file", "landed_at")
-                  .agg(F.count(F.lit(1)).alias("lines"),
-                       F.sum("is_header").alias("header_lines"),
-                       F.sum("is_malformed").alias("malformed")))
-        self.delivery_counts.apply(deltas, batch_id)
+        fresh = fresh.persist()
+        try:
+            self.delivery_lines.write(fresh, batch_id)
+            deltas = (fresh.groupBy("src_file", "landed_at")
+                      .agg(F.count(F.lit(1)).alias("lines"),
+                           F.sum("is_header").alias("header_lines"),
+                           F.sum("is_malformed").alias("malformed")))
+            self.delivery_counts.apply(deltas, batch_id)
+        finally:
+            fresh.unpersist()
 
     def _typed(self, spark: SparkSession, batch: DataFrame, batch_id: int,
                buckets: list[int]) -> None:
@@ -208,31 +210,27 @@ class LineStreamJob:
                           is_header("line", self.header_prefix).alias("header"),
                           *[c.alias(n) for n, c in parsed.items()]))
         prior = self.typed.current(spark, before=batch_id, buckets=buckets,
-                                   only=newest.select("src_file", "line_no"))
+                                   only=batch)
+        added = F.struct("header", *PARSED_COLUMNS, F.lit(1).alias("sign"))
         if prior is None:
             kept = newest
-            replaced = None
+            versions = F.array(added)
         else:
-            kept = (newest.join(prior.select("src_file", "line_no",
-                                             F.col("landed_at").alias("_prior_at")),
+            replaced = F.struct("header", *PARSED_COLUMNS, F.lit(-1).alias("sign"))
+            kept = (newest.join(prior.select("src_file", "line_no", F.col("landed_at").alias("_prior_at"),
+                                             replaced.alias("_replaced")),
                                 ["src_file", "line_no"], "left")
                     .where(F.col("_prior_at").isNull()
-                           | (F.col("landed_at") >= F.col("_prior_at")))
-                    .drop("_prior_at"))
-            replaced = prior.join(kept.select("src_file", "line_no"),
-                                  ["src_file", "line_no"], "left_semi")
-        self.typed.write(kept, batch_id)
-        self.quarantine.write(kept.where("malformed and not header"), batch_id)
-        added = self.typed.rows(spark, before=batch_id + 1, buckets=buckets) \
-            .where(F.col("batch_id") == batch_id)
-        signed = added.where("not header").select(*PARSED_COLUMNS, F.lit(1).alias("sign"))
-        if replaced is not None:
-            signed = signed.unionByName(replaced.where("not header").select(*PARSED_COLUMNS, F.lit(-1).alias("sign")))
-        signed = signed.persist()
+                           | (F.col("landed_at") >= F.col("_prior_at"))))
+            versions = F.when(F.col("_prior_at").isNull(), F.array(added)).otherwise(F.array(added, "_replaced"))
+        # Each output reads the kept rows, so they are parsed and compared with the log once.
+        kept = kept.persist()
         try:
-            self._apply_deltas(signed, batch_id)
+            self.typed.write(kept, batch_id)
+            self.quarantine.write(kept.where("malformed and not header"), batch_id)
+            self._apply_deltas(kept.select(F.inline(versions)).where("not header"), batch_id)
         finally:
-            signed.unpersist()
+            kept.unpersist()
         if "origin_carrier_board" in self.outputs:
             self._board(spark, batch_id)
 

@@ -146,3 +146,12 @@ def test_bursts_are_written_once_they_have_ended(spark):
     assert bursts(spark.read.parquet(f"{work}/out")) == ended
     table = spark.read.schema(schemas.FLIGHT_LINES).parquet(f"{work}/in")
     assert bursts(delivery_sessions(table)) == ended | {("a.csv", 30, 30, 1, 1)}
+
+
+def test_a_batch_of_many_files_is_logged_in_few(spark):
+    work = new_output_path(spark, "log-files-test")
+    job = LineStreamJob(f"{work}/state", ["typed"])
+    lines = make_lines(spark, [_day_line(1, "CMI", "ORD")] * 40)
+    job.process_batch(lines.withColumn("src_file", F.concat("src_file", F.col("line_no").cast("string"))), 0)
+    files = spark.read.parquet(f"{work}/state/typed_log/batch_id=0").select(F.input_file_name()).distinct()
+    assert job.typed_table(spark).count() == 40 and files.count() <= 4
