@@ -9,6 +9,8 @@ board intact and readers always see a complete board.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,13 +37,21 @@ def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str],
     ``updates`` must hold each key once; a repeat fails the job.  When
     ``written_at`` is given, update rows receive the run's timestamp in it.
     Columns follow ``existing``.
+
+    Both tables meet in one shuffle by key, so the updates are computed once.
+    A null in a key equals nothing: such existing rows stay.
     """
-    checked = require_unique_keys(updates, keys, "the new rows")
     if written_at:
-        checked = checked.withColumn(written_at, F.current_timestamp())
+        updates = updates.withColumn(written_at, F.current_timestamp())
     columns = existing.columns
-    kept = existing.join(checked.select(*keys), list(keys), "left_anti")
-    return checked.select(*columns).unionByName(kept.select(*columns))
+    both = (updates.select(*columns, F.lit(True).alias("_new"))
+            .unionByName(existing.select(*columns, F.lit(False).alias("_new"))))
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    message = F.lit(f"repeated key ({', '.join(keys)}) in the new rows")
+    return (both.withColumn("_updates", F.count_if("_new").over(Window.partitionBy(*keys)))
+            .where(F.assert_true(F.col("_updates") <= 1, message).isNull())
+            .where(F.col("_new") | (F.col("_updates") == 0) | no_key)
+            .select(*columns))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
