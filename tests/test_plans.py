@@ -50,3 +50,20 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
     partial = plan.index("WindowGroupLimit [leg_id")
     assert "Partial" in plan[partial:plan.index("\n", partial)] or \
         plan.count("WindowGroupLimit [leg_id") == 2
+
+
+def test_trips_are_ranked_without_sorting_them(spark, small_dir):
+    plan = _plan(itineraries.best_itineraries_top3(spark, small_dir))
+    assert "Window" in plan and "Window" not in plan[:plan.index("Join")]
+
+
+def test_upsert_computes_the_new_rows_once(spark, small_dir):
+    from flightlens.sources.keyed import upsert
+    board = spark.read.parquet(f"{small_dir}/origin_carrier_board.parquet")
+    assert _plan(upsert(board.limit(0), board, ["origin", "carrier"])).count("FileScan") == 1
+
+
+def test_whole_legs_are_compared_only_if_repeated(spark, small_dir):
+    from flightlens.operators.dedupe import latest_whole_legs
+    plan = _plan(latest_whole_legs(spark.read.parquet(f"{small_dir}/flight_legs.parquet")))
+    assert "LeftSemi" in plan[plan.index("WindowGroupLimit"):]
