@@ -48,27 +48,38 @@ def parsed_columns(line: Column, positions: dict[str, int] | None = None,
     pos = {**POSITIONS, **(positions or {})}
     fields = F.split(line, ",", -1) if fields is None else fields
     raw = {name: field(fields, i) for name, i in pos.items()}
-    out = {
-        "flight_date": parse_iso_date(raw["flight_date"]),
-        "carrier": raw["carrier"],
-        "origin": raw["origin"],
-        "dest": raw["dest"],
-        "dep_time": raw["dep_time"],
-        "dep_delay": parse_decimal(raw["dep_delay"]),
-        "leg_delay": parse_decimal(raw["leg_delay"]),
-        "arr_delay": parse_decimal(raw["arr_delay"]),
-    }
-    out |= {name: value for name, value in raw.items() if name not in out}
+    out = _typed_fields(raw)
+    out["malformed"] = _is_malformed(F.size(fields), raw, out)
+    return out
+
+
+def _typed_fields(raw: dict[str, Column]) -> dict[str, Column]:
+    parsers = {"flight_date": parse_iso_date, "dep_delay": parse_decimal,
+               "leg_delay": parse_decimal, "arr_delay": parse_decimal}
+    return {name: parsers[name](value) if name in parsers else value for name, value in raw.items()}
+
+
+def _is_malformed(pieces: Column, raw: dict[str, Column], typed: dict[str, Column]) -> Column:
     unusable = F.lit(False)
     for name in ("flight_date", "dep_delay", "leg_delay", "arr_delay"):
-        unusable = unusable | (raw[name].isNotNull() & out[name].isNull())
-    out["malformed"] = (F.size(fields) < MIN_FIELDS) | unusable
-    return out
+        unusable = unusable | (raw[name].isNotNull() & typed[name].isNull())
+    return (pieces < MIN_FIELDS) | unusable
+
 
+def with_parsed(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
+    """``lines`` with the columns of :func:`parsed_columns` added.
 
-def _with_parsed(lines: DataFrame, positions: dict[str, int] | None) -> DataFrame:
-    cols = parsed_columns(F.col("line"), positions)
-    return lines.select("*", *[c.alias(n) for n, c in cols.items()])
+    Splitting, cleaning and typing are projections of their own: within one, Spark
+    would split a line again for each field, and clean a field again for each use.
+    """
+    pos = {**POSITIONS, **(positions or {})}
+    split = lines.withColumn("_fields", F.split("line", ",", -1))
+    cleaned = split.withColumns({"_pieces": F.size("_fields"),
+                                 **{f"_{name}": field(F.col("_fields"), i) for name, i in pos.items()}})
+    raw = {name: F.col(f"_{name}") for name in pos}
+    typed = cleaned.withColumns(_typed_fields(raw))
+    malformed = _is_malformed(F.col("_pieces"), raw, {name: F.col(name) for name in pos})
+    return typed.withColumn("malformed", malformed).drop("_fields", "_pieces", *[f"_{name}" for name in pos])
 
 
 def parse_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREFIX,
@@ -81,7 +92,7 @@ def parse_flight_lines(lines: DataFrame, header_prefix: str | None = HEADER_PREF
     if header_prefix:
         lines = lines.where(~is_header("line", header_prefix))
     origin = [c for c in ("src_file", "line_no", "landed_at") if c in lines.columns]
-    return _with_parsed(lines, positions).select(*origin, *PARSED_COLUMNS)
+    return with_parsed(lines, positions).select(*origin, *PARSED_COLUMNS)
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def flagged_latest_lines(lines: DataFrame, header_prefix: str | None = HEADER_PR
     even if a delivery came as one unsplittable file.
     """
     header = is_header("line", header_prefix) if header_prefix else F.lit(False)
-    parsed = _with_parsed(latest_lines(lines).withColumn("is_header", header), positions)
+    parsed = with_parsed(latest_lines(lines).withColumn("is_header", header), positions)
     return parsed.withColumn("line", F.when(~F.col("is_header") & F.col("malformed"), F.col("line")))
 
 

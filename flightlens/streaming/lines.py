@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens import schemas
 from flightlens.functions import is_header
 from flightlens.operators.dedupe import latest_per_key
-from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, parsed_columns
+from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, with_parsed
 from flightlens.operators.ranking import global_rank, top_n_per_group
 from flightlens.sources.keyed import upsert
 from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, batch_ids, bucket_of, is_complete
@@ -109,6 +109,15 @@ def line_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
+def _held(rows: DataFrame) -> DataFrame:
+    """``rows`` kept while a batch runs, in no more pieces than the cores can use.
+
+    Each output starts a task for every piece, and a batch has far fewer rows than
+    the number of shuffle partitions may be meant for.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 class LineStreamJob:
     """Incremental ingest and maintained results below ``work_dir``."""
 
@@ -182,16 +191,16 @@ class LineStreamJob:
 
     def _deliveries(self, batch: DataFrame, batch_id: int, buckets: list[int]) -> None:
         spark = batch.sparkSession
-        header = is_header("line", self.header_prefix)
-        malformed = parsed_columns(F.col("line"))["malformed"]
-        per_line = (batch.groupBy("src_file", "landed_at", "line_no")
+        header = F.col("header")
+        per_line = (with_parsed(batch.withColumn("header", is_header("line", self.header_prefix)))
+                    .groupBy("src_file", "landed_at", "line_no")
                     .agg(F.max(header.cast("int")).alias("is_header"),
-                         F.max((~header & malformed).cast("int")).alias("is_malformed")))
+                         F.max((~header & F.col("malformed")).cast("int")).alias("is_malformed")))
         seen = self.delivery_lines.rows(spark, before=batch_id, buckets=buckets, only=batch)
         fresh = per_line if seen is None else per_line.join(
             seen.select("src_file", "landed_at", "line_no"),
             ["src_file", "landed_at", "line_no"], "left_anti")
-        fresh = fresh.persist()
+        fresh = _held(fresh)
         try:
             self.delivery_lines.write(fresh, batch_id)
             deltas = (fresh.groupBy("src_file", "landed_at")
@@ -204,11 +213,9 @@ class LineStreamJob:
 
     def _typed(self, spark: SparkSession, batch: DataFrame, batch_id: int,
                buckets: list[int]) -> None:
-        parsed = parsed_columns(F.col("line"))
-        newest = (latest_per_key(batch, ["src_file", "line_no"], "landed_at")
+        newest = (with_parsed(latest_per_key(batch, ["src_file", "line_no"], "landed_at"))
                   .select("src_file", "line_no", "landed_at", "line",
-                          is_header("line", self.header_prefix).alias("header"),
-                          *[c.alias(n) for n, c in parsed.items()]))
+                          is_header("line", self.header_prefix).alias("header"), *PARSED_COLUMNS))
         prior = self.typed.current(spark, before=batch_id, buckets=buckets,
                                    only=batch)
         added = F.struct("header", *PARSED_COLUMNS, F.lit(1).alias("sign"))
@@ -224,7 +231,7 @@ class LineStreamJob:
                            | (F.col("landed_at") >= F.col("_prior_at"))))
             versions = F.when(F.col("_prior_at").isNull(), F.array(added)).otherwise(F.array(added, "_replaced"))
         # Each output reads the kept rows, so they are parsed and compared with the log once.
-        kept = kept.persist()
+        kept = _held(kept)
         try:
             self.typed.write(kept, batch_id)
             self.quarantine.write(kept.where("malformed and not header"), batch_id)

@@ -67,3 +67,8 @@ def test_whole_legs_are_compared_only_if_repeated(spark, small_dir):
     from flightlens.operators.dedupe import latest_whole_legs
     plan = _plan(latest_whole_legs(spark.read.parquet(f"{small_dir}/flight_legs.parquet")))
     assert "LeftSemi" in plan[plan.index("WindowGroupLimit"):]
+
+
+def test_a_line_is_split_once(spark, small_dir):
+    plan = _plan(lines.parse_flight_lines(spark, small_dir))
+    assert plan.count("split(line") == 1
