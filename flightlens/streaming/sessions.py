@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlens.streaming.state import state_partitions
+
 
 def delivery_sessions(lines: DataFrame, gap: str = "7 days", allowance: str = "1 day") -> DataFrame:
     """``src_file``, first and last landing, deliveries and lines of each burst.
@@ -32,4 +34,5 @@ def start_delivery_sessions(lines: DataFrame, output_dir: str, checkpoint_dir: s
     """Write ended bursts as Parquet files; progress and open bursts live in the checkpoint."""
     writer = (delivery_sessions(lines, gap, allowance).writeStream.outputMode("append").format("parquet")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with state_partitions(lines.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()

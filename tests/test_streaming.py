@@ -1,5 +1,6 @@
 """The line stream equals a batch ingest of everything landed, across restarts."""
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -155,3 +156,19 @@ def test_a_batch_of_many_files_is_logged_in_few(spark):
     job.process_batch(lines.withColumn("src_file", F.concat("src_file", F.col("line_no").cast("string"))), 0)
     files = spark.read.parquet(f"{work}/state/typed_log/batch_id=0").select(F.input_file_name()).distinct()
     assert job.typed_table(spark).count() == 40 and files.count() <= 4
+
+
+def test_state_is_kept_in_few_partitions(spark):
+    work = new_output_path(spark, "state-partitions-test")
+    make_lines(spark, ["x"]).write.parquet(f"{work}/in/delivery=0")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        start_delivery_sessions(line_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    state = work.removeprefix("file:") + "/checkpoint/state/0"
+    partitions = [name for name in os.listdir(state) if name.isdigit()]
+    assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
