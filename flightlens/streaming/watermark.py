@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions import is_header
-from flightlens.operators.ingest import HEADER_PREFIX, parsed_columns
+from flightlens.operators.ingest import HEADER_PREFIX, with_parsed
+from flightlens.streaming.state import state_partitions
 
 DAY_SECONDS = 86_400
 
@@ -25,12 +26,9 @@ DAY_SECONDS = 86_400
 def daily_traffic_watermarked(lines: DataFrame, allowance: str = "3 days",
                               header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Streaming ``airport, flight_date, movements`` per closed day (append mode)."""
-    parsed = parsed_columns(F.col("line"))
     event_seconds = F.unix_date("flight_date").cast("long") * DAY_SECONDS
-    flights = (lines.where(~is_header("line", header_prefix))
-               .select("src_file", "line_no", "landed_at",
-                       parsed["flight_date"].alias("flight_date"),
-                       parsed["origin"].alias("origin"), parsed["dest"].alias("dest"))
+    flights = (with_parsed(lines.where(~is_header("line", header_prefix)))
+               .select("src_file", "line_no", "landed_at", "flight_date", "origin", "dest")
                .where(event_seconds <= F.unix_seconds("landed_at"))
                .withColumn("event_time", F.timestamp_seconds(event_seconds))
                .withWatermark("event_time", allowance)
@@ -54,4 +52,5 @@ def start_daily_traffic(lines: DataFrame, output_dir: str, checkpoint_dir: str,
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(lines.sparkSession):
+        return writer.start()
