@@ -16,11 +16,13 @@ fully overwritten on replay, which makes every batch idempotent:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from flightlens.operators.dedupe import latest_per_key
 
@@ -51,6 +53,17 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes of one batch at the same time; fails if any of them fails.
+
+    A small write is mostly planning and committing, during which the cores are idle.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed write (its success marker)."""
     fs, p = _fs(spark, f"{path}/_SUCCESS")
@@ -107,16 +120,11 @@ class KeyedLog:
     def current(self, spark: SparkSession, before: int | None = None,
                 buckets: Sequence[int] | None = None,
                 only: DataFrame | None = None) -> DataFrame | None:
-        """Latest row per key; ties on the order column go to the later batch.
-
-        ``only`` (a frame holding the key columns) narrows the lookup to those
-        keys before the per-key window runs.
-        """
+        """Latest row per key, of the rows that :meth:`rows` gives; ties on the order
+        column go to the later batch."""
         df = self.rows(spark, before, buckets, only)
         if df is None:
             return None
-        if only is not None:
-            df = df.join(only.select(*self.keys), self.keys, "left_semi")
         ordered = df.withColumn("_order", F.struct(self.order_col, "batch_id"))
         return latest_per_key(ordered, self.keys, "_order").drop("_order")
 

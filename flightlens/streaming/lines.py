@@ -36,7 +36,7 @@ from flightlens.operators.dedupe import latest_per_key
 from flightlens.operators.ingest import HEADER_PREFIX, PARSED_COLUMNS, with_parsed
 from flightlens.operators.ranking import global_rank, top_n_per_group
 from flightlens.sources.keyed import upsert
-from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, batch_ids, bucket_of, is_complete
+from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, batch_ids, bucket_of, is_complete, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -113,9 +113,12 @@ def _held(rows: DataFrame) -> DataFrame:
     """``rows`` kept while a batch runs, in no more pieces than the cores can use.
 
     Each output starts a task for every piece, and a batch has far fewer rows than
-    the number of shuffle partitions may be meant for.
+    the number of shuffle partitions may be meant for.  They are computed at once, so
+    that outputs written side by side all find them.
     """
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).persist()
+    held = rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).persist()
+    held.count()
+    return held
 
 
 class LineStreamJob:
@@ -202,12 +205,12 @@ class LineStreamJob:
             ["src_file", "landed_at", "line_no"], "left_anti")
         fresh = _held(fresh)
         try:
-            self.delivery_lines.write(fresh, batch_id)
             deltas = (fresh.groupBy("src_file", "landed_at")
                       .agg(F.count(F.lit(1)).alias("lines"),
                            F.sum("is_header").alias("header_lines"),
                            F.sum("is_malformed").alias("malformed")))
-            self.delivery_counts.apply(deltas, batch_id)
+            side_by_side(spark, lambda: self.delivery_lines.write(fresh, batch_id),
+                         lambda: self.delivery_counts.apply(deltas, batch_id))
         finally:
             fresh.unpersist()
 
@@ -233,13 +236,11 @@ class LineStreamJob:
         # Each output reads the kept rows, so they are parsed and compared with the log once.
         kept = _held(kept)
         try:
-            self.typed.write(kept, batch_id)
-            self.quarantine.write(kept.where("malformed and not header"), batch_id)
-            self._apply_deltas(kept.select(F.inline(versions)).where("not header"), batch_id)
+            side_by_side(spark, lambda: self.typed.write(kept, batch_id),
+                         lambda: self.quarantine.write(kept.where("malformed and not header"), batch_id),
+                         lambda: self._apply_deltas(kept.select(F.inline(versions)).where("not header"), batch_id))
         finally:
             kept.unpersist()
-        if "origin_carrier_board" in self.outputs:
-            self._board(spark, batch_id)
 
     def _apply_deltas(self, signed: DataFrame, batch_id: int) -> None:
         if "airport_traffic" in self.outputs:
@@ -267,6 +268,7 @@ class LineStreamJob:
             deltas = (signed.where(departed).groupBy("origin", "carrier")
                       .agg(F.sum("sign").alias("ontime_flights")))
             self.origin_carrier_counts.apply(deltas, batch_id)
+            self._board(signed.sparkSession, batch_id)
 
     def _board(self, spark: SparkSession, batch_id: int) -> None:
         counts = self.origin_carrier_counts.result(spark).where(F.col("ontime_flights") > 0)

@@ -2,7 +2,9 @@
 
 import os
 from datetime import datetime
+from threading import Barrier
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens import schemas
@@ -10,6 +12,7 @@ from flightlens.operators.ingest import ingest_flight_lines
 from flightlens.operators.traffic import airport_traffic
 from flightlens.session import new_output_path
 from flightlens.streaming import LineStreamJob, delivery_sessions, line_stream, start_delivery_sessions
+from flightlens.streaming.incremental import DeltaAggregate, KeyedLog, side_by_side
 
 from line_tables import make_lines
 
@@ -172,3 +175,27 @@ def test_state_is_kept_in_few_partitions(spark):
     state = work.removeprefix("file:") + "/checkpoint/state/0"
     partitions = [name for name in os.listdir(state) if name.isdigit()]
     assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_outputs_of_a_batch_are_written_side_by_side(spark, monkeypatch):
+    job = LineStreamJob(new_output_path(spark, "side-by-side-test"), ["deliveries"])
+    met = Barrier(2)
+    # Each write waits for the other one, so writing them in turn would time out.
+    for owner, name in ((KeyedLog, "write"), (DeltaAggregate, "apply")):
+        original = getattr(owner, name)
+
+        def together(self, rows, batch_id, original=original):
+            met.wait(timeout=60)
+            original(self, rows, batch_id)
+
+        monkeypatch.setattr(owner, name, together)
+    job.process_batch(make_lines(spark, FIRST), 0)
+    assert [r.lines for r in job.delivery_quality(spark).collect()] == [3]
+
+
+def test_a_failed_output_fails_the_batch(spark):
+    def fail():
+        raise ValueError("no space")
+
+    with pytest.raises(ValueError, match="no space"):
+        side_by_side(spark, lambda: None, fail)
