@@ -39,7 +39,9 @@ def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str],
     Columns follow ``existing``.
 
     Both tables meet in one shuffle by key, so the updates are computed once.
-    A null in a key equals nothing: such existing rows stay.
+    They are sorted by a hash of the key before the key itself: long text keys that
+    start alike are slow to compare.  A null in a key equals nothing: such existing
+    rows stay.
     """
     if written_at:
         updates = updates.withColumn(written_at, F.current_timestamp())
@@ -48,7 +50,9 @@ def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str],
             .unionByName(existing.select(*columns, F.lit(False).alias("_new"))))
     no_key = reduce(or_, [F.col(k).isNull() for k in keys])
     message = F.lit(f"repeated key ({', '.join(keys)}) in the new rows")
-    return (both.withColumn("_updates", F.count_if("_new").over(Window.partitionBy(*keys)))
+    same_key = Window.partitionBy("_hash", *keys)
+    return (both.withColumn("_hash", F.xxhash64(*keys))
+            .withColumn("_updates", F.count_if("_new").over(same_key))
             .where(F.assert_true(F.col("_updates") <= 1, message).isNull())
             .where(F.col("_new") | (F.col("_updates") == 0) | no_key)
             .select(*columns))

@@ -40,6 +40,13 @@ def _without_time(df):
     return sorted(tuple(r) for r in df.drop("written_at").collect())
 
 
+def test_upsert_compares_hashes_before_text_keys(spark, capsys):
+    updates = spark.createDataFrame([("ORD", "AA", 7, 1)], "origin string, carrier string, ontime_flights long, rank int")
+    upsert(_board(spark, []), updates, ["origin", "carrier"]).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [_hash" in line for line in sorts)
+
+
 def test_repeated_key_fails_and_writes_nothing(spark):
     existing = _board(spark, [("ORD", "AA", 5, 1, OLD)])
     updates = spark.createDataFrame([("ORD", "UA", 7, 1), ("ORD", "UA", 6, 2)],
