@@ -3,7 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from flightlens.functions import clean_field, dep_hour, parse_decimal, parse_iso_date
-from flightlens.operators.ingest import ingest_flight_lines, parse_flight_lines
+from flightlens.operators.ingest import POSITIONS, ingest_flight_lines, parse_flight_lines, with_parsed
 
 from line_tables import make_lines
 
@@ -95,3 +95,8 @@ def test_parse_keeps_every_field_column(spark):
     assert df.columns == ["src_file", "line_no", "landed_at", "flight_date", "carrier", "origin",
                           "dest", "dep_time", "dep_delay", "leg_delay", "arr_delay", "malformed"]
     assert df.where(F.col("malformed").isNull()).count() == 0
+
+
+def test_each_field_is_cleaned_once(spark, capsys):
+    with_parsed(make_lines(spark, ["x"])).explain()
+    assert capsys.readouterr().out.count("trim(") == len(POSITIONS)
