@@ -156,8 +156,9 @@ class DeltaAggregate:
                   .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]))
         totals.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        ids = self._snapshot_ids(spark)
+    def result(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The sums after the last completed batch (below ``before``), or None."""
+        ids = [i for i in self._snapshot_ids(spark) if before is None or i < before]
         if not ids:
             return None
         return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={ids[-1]}")

@@ -121,6 +121,11 @@ def _held(rows: DataFrame) -> DataFrame:
     return held
 
 
+def _buckets(rows: DataFrame) -> list[int]:
+    """The log's hash buckets that hold the source files of ``rows``."""
+    return [r[0] for r in rows.select(bucket_of("src_file")).distinct().collect()]
+
+
 class LineStreamJob:
     """Incremental ingest and maintained results below ``work_dir``."""
 
@@ -181,25 +186,32 @@ class LineStreamJob:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            buckets = [r[0] for r in batch.select(bucket_of("src_file")).distinct().collect()]
             if "deliveries" in self.outputs:
-                self._deliveries(batch, batch_id, buckets)
+                self._deliveries(batch, batch_id)
             needs_typed = self.outputs & {"typed", "airport_traffic", "carrier_ontime",
                                           "route_delays", "origin_carrier_board"}
             if needs_typed:
-                self._typed(spark, batch, batch_id, buckets)
+                self._typed(spark, batch, batch_id)
         finally:
             batch.unpersist()
         log.info("batch %s done", batch_id)
 
-    def _deliveries(self, batch: DataFrame, batch_id: int, buckets: list[int]) -> None:
+    def _deliveries(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         header = F.col("header")
         per_line = (with_parsed(batch.withColumn("header", is_header("line", self.header_prefix)))
                     .groupBy("src_file", "landed_at", "line_no")
                     .agg(F.max(header.cast("int")).alias("is_header"),
                          F.max((~header & F.col("malformed")).cast("int")).alias("is_malformed")))
-        seen = self.delivery_lines.rows(spark, before=batch_id, buckets=buckets, only=batch)
+        seen = None
+        counted = self.delivery_counts.result(spark, before=batch_id)
+        if counted is not None:
+            # Only deliveries that were counted before have lines in the log; mostly there are none.
+            continued = (batch.select("src_file", "landed_at").distinct()
+                         .join(counted, ["src_file", "landed_at"], "left_semi"))
+            buckets = _buckets(continued)
+            if buckets:
+                seen = self.delivery_lines.rows(spark, before=batch_id, buckets=buckets, only=continued)
         fresh = per_line if seen is None else per_line.join(
             seen.select("src_file", "landed_at", "line_no"),
             ["src_file", "landed_at", "line_no"], "left_anti")
@@ -214,13 +226,11 @@ class LineStreamJob:
         finally:
             fresh.unpersist()
 
-    def _typed(self, spark: SparkSession, batch: DataFrame, batch_id: int,
-               buckets: list[int]) -> None:
+    def _typed(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         newest = (with_parsed(latest_per_key(batch, ["src_file", "line_no"], "landed_at"))
                   .select("src_file", "line_no", "landed_at", "line",
                           is_header("line", self.header_prefix).alias("header"), *PARSED_COLUMNS))
-        prior = self.typed.current(spark, before=batch_id, buckets=buckets,
-                                   only=batch)
+        prior = self.typed.current(spark, before=batch_id, buckets=_buckets(batch), only=batch)
         added = F.struct("header", *PARSED_COLUMNS, F.lit(1).alias("sign"))
         if prior is None:
             kept = newest

@@ -199,3 +199,15 @@ def test_a_failed_output_fails_the_batch(spark):
 
     with pytest.raises(ValueError, match="no space"):
         side_by_side(spark, lambda: None, fail)
+
+
+def test_log_is_read_for_continued_deliveries_only(spark, monkeypatch):
+    job = LineStreamJob(new_output_path(spark, "continued-test"), ["deliveries"])
+    early, late = datetime(2027, 7, 6), datetime(2027, 7, 7)
+    job.process_batch(make_lines(spark, FIRST[:2], landed_at=early), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedLog, "rows", lambda *_, **__: pytest.fail("a new delivery has no earlier lines"))
+        job.process_batch(make_lines(spark, FIRST, landed_at=late), 1)
+    # The rest of the first delivery comes with lines that were counted already.
+    job.process_batch(make_lines(spark, FIRST, landed_at=early), 2)
+    assert {r.landed_at: (r.lines, r.header_lines) for r in job.delivery_quality(spark).collect()} == {early: (3, 1), late: (3, 1)}
